@@ -1,0 +1,46 @@
+"""Every job with a SQL statement returns the statement's rows at sf0.01.
+
+Rows compare as multisets, with decimals and doubles rounded to six places;
+jobs whose result is ordered are also checked for the order of their sort
+columns.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from starling import jobs
+from starling.plans.duckdb_sql import STATEMENTS
+from tests.sqlcompare import compare, duck, normalized
+
+# Jobs whose output order is part of the result, with their sort columns.
+ORDERED = {
+    "rows_per_year": ["src", "SY"],
+    "student_group_domain": ["STU_GRP"],
+    "jobclass_category_domain": ["JOBCLASS_CAT"],
+    "operations_kpi_trend": ["school_year", "district_name", "org_code"],
+    "school_breakdown": ["total_enrolled", "org_code"],
+    "per_pupil_trend": ["district_name", "school_year"],
+}
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_job_matches_sql(spark, sf001, con, name):
+    df = getattr(jobs, name)(spark, sf001)
+    got = df.collect()
+    cur = con.execute(STATEMENTS[name])
+    want = cur.fetchall()
+    assert [c[0] for c in cur.description] == df.columns
+    ok, why = compare(got, want)
+    assert ok, why
+    if name in ORDERED:
+        idx = [df.columns.index(c) for c in ORDERED[name]]
+        proj = [tuple(r[i] for i in idx) for r in got]
+        proj_want = [tuple(r[i] for i in idx) for r in want]
+        assert normalized(proj) == normalized(proj_want)
+        assert [tuple(x) for x in proj] == [tuple(x) for x in proj_want]
