@@ -24,15 +24,40 @@ from starling.sources.staging import (
     read_staging_table,
     staging_table_name,
 )
-from starling.sources.storage import new_run_id, work_dir, write_table
+from starling.sources.storage import fingerprint, latest_build, new_run_id, work_dir, write_table
 
 
 def staging(spark: SparkSession, source_dir: str) -> Staging:
     return load_staging(spark, source_dir)
 
 
+def staging_paths(source_dir: str) -> list[str]:
+    return [f"{source_dir}/{staging_table_name(s)}.parquet" for s in SUBJECTS]
+
+
+def current_build(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the published build of the staging tables in ``source_dir``.
+
+    The newest build made from exactly the current staging files; when there
+    is none (first use, or staging has changed since), a full refresh runs
+    first.
+    """
+    root = warehouse_root(spark, source_dir)
+    source = fingerprint(spark, staging_paths(source_dir))
+    build = latest_build(spark, root, source)
+    if build is None:
+        refresh.full_refresh(spark, staging(spark, source_dir), root, source)
+        build = latest_build(spark, root, source)
+    return build
+
+
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The model planned lazily from the staging tables in ``source_dir``."""
+    """The current published build as DataFrames; queries read stored tables."""
+    return Warehouse.load(spark, current_build(spark, source_dir))
+
+
+def derived_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The model planned lazily from staging, without reading or writing a build."""
     return Warehouse.derive(spark, staging(spark, source_dir))
 
 
@@ -124,8 +149,7 @@ def vw_operations_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # -------------------------------------------------------------- quality views
 
 def vw_dq_rowcounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = staging(spark, source_dir)
-    return quality.vw_dq_rowcounts(spark, st, Warehouse.derive(spark, st))
+    return quality.vw_dq_rowcounts(spark, staging(spark, source_dir), warehouse(spark, source_dir))
 
 
 def vw_dq_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -231,8 +255,7 @@ def model_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrollment_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = staging(spark, source_dir)
-    return profiling.enrollment_unmatched(st, Warehouse.derive(spark, st))
+    return profiling.enrollment_unmatched(staging(spark, source_dir), warehouse(spark, source_dir))
 
 
 def file_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,8 +282,8 @@ def validate_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_max_length(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = staging(spark, source_dir)
-    return constraints.validate_max_length(st, Warehouse.derive(spark, st))
+    return constraints.validate_max_length(staging(spark, source_dir),
+                                           warehouse(spark, source_dir))
 
 
 def constraint_gate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,32 +389,28 @@ def stage_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild and publish the model from the staging tables in ``source_dir``."""
     return refresh.full_refresh(spark, staging(spark, source_dir),
-                                warehouse_root(spark, source_dir))
+                                warehouse_root(spark, source_dir),
+                                fingerprint(spark, staging_paths(source_dir)))
 
 
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh the build, then publish the ten views over it."""
-    st = staging(spark, source_dir)
-    root = warehouse_root(spark, source_dir)
-    refresh.full_refresh(spark, st, root)
-    return refresh.publish_views(spark, st, root)
+    """Publish the ten views over the current build (refreshed first if stale)."""
+    return refresh.publish_views(spark, staging(spark, source_dir), warehouse(spark, source_dir))
 
 
 def export_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh the build, then snapshot the ten views for the reporting tool."""
-    st = staging(spark, source_dir)
+    """Snapshot the ten views of the current build for the reporting tool."""
     root = warehouse_root(spark, source_dir)
-    refresh.full_refresh(spark, st, root)
-    return refresh.export_views(spark, st, root, f"{root}/exports")
+    return refresh.export_views(spark, staging(spark, source_dir), warehouse(spark, source_dir),
+                                f"{root}/exports")
 
 
 def data_quality_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh the build, then recompute and store its quality datasets."""
-    st = staging(spark, source_dir)
-    root = warehouse_root(spark, source_dir)
-    refresh.full_refresh(spark, st, root)
-    return refresh.data_quality_refresh(spark, st, root)
+    """Recompute and store the quality datasets of the current build."""
+    return refresh.data_quality_refresh(spark, staging(spark, source_dir),
+                                        current_build(spark, source_dir))
 
 
 def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

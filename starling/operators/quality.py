@@ -146,3 +146,54 @@ def count_overlong(df: DataFrame, table_name: str, widths: Sequence[tuple[str, i
     return _stack(agg, [c for c, _ in widths], "column_name", "violations").select(
         F.lit(table_name).alias("table_name"), "column_name",
         limits[F.col("column_name")].alias("max_length"), F.col("violations").cast("long"))
+
+
+def table_constraints(df: DataFrame, table_name: str, required: Sequence[str] = (),
+                      unique: Sequence[Sequence[str]] = (), primary_key: str | None = None,
+                      widths: Sequence[tuple[str, int]] = ()) -> DataFrame:
+    """(table_name, constraint_name, violations) for one table in a single scan.
+
+    Checks ``not_null(c)`` for each required column, ``unique(a,b)`` for each
+    natural key (rows beyond the first per value, NULL keys ignored),
+    ``primary_key(k)`` (NULL plus repeated keys) and ``max_length(c,n)``.
+    """
+    metrics: list[tuple[str, Column]] = []
+    for c in required:
+        metrics.append((f"not_null({c})", F.count_if(F.col(c).isNull())))
+    for key in unique:
+        present = F.lit(True)
+        for c in key:
+            present = present & F.col(c).isNotNull()
+        metrics.append((f"unique({','.join(key)})",
+                        F.count_if(present) - F.count_distinct(*[F.col(c) for c in key])))
+    if primary_key is not None:
+        k = F.col(primary_key)
+        metrics.append((f"primary_key({primary_key})",
+                        F.count_if(k.isNull()) + F.count(k) - F.count_distinct(k)))
+    for c, w in widths:
+        metrics.append((f"max_length({c},{w})", F.count_if(F.char_length(F.col(c)) > F.lit(w))))
+    aliases = [f"m{i}" for i in range(len(metrics))]
+    agg = df.agg(*[m.cast("long").alias(a) for (_, m), a in zip(metrics, aliases)])
+    names = F.create_map(*[x for (n, _), a in zip(metrics, aliases) for x in (F.lit(a), F.lit(n))])
+    return _stack(agg, aliases, "_m", "violations").select(
+        F.lit(table_name).alias("table_name"), names[F.col("_m")].alias("constraint_name"),
+        "violations")
+
+
+def reference_violations(df: DataFrame, table_name: str,
+                         references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """(table_name, key_column, violations) for all references of one fact, in one scan.
+
+    Each reference ``(column, dim, dim_column)`` is looked up with a left
+    join on the dimension's distinct keys; a NULL or unknown key violates it.
+    """
+    joined = df.select(*[c for c, _, _ in references])
+    flags = []
+    for i, (column, dim, dim_column) in enumerate(references):
+        keys = (dim.select(F.col(dim_column).alias(f"_k{i}")).where(F.col(f"_k{i}").isNotNull())
+                .distinct().withColumn(f"_hit{i}", F.lit(True)))
+        joined = joined.join(keys, joined[column] == keys[f"_k{i}"], "left").drop(f"_k{i}")
+        flags.append((column, F.count_if(F.col(f"_hit{i}").isNull()).cast("long")))
+    agg = joined.agg(*[f.alias(c) for c, f in flags])
+    return _stack(agg, [c for c, _ in flags], "key_column", "violations").select(
+        F.lit(table_name).alias("table_name"), "key_column", "violations")

@@ -38,9 +38,10 @@ def linear_trend(df: DataFrame, group: Sequence[str], x: str, y: str,
     n = F.col("n").cast("double")
     den = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
     slope = F.when((F.col("n") > 1) & (F.abs(den) > F.lit(1e-12)),
-                   (n * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / den).otherwise(F.lit(0.0))
-    mean_x = F.col("_sx") / n
-    mean_y = F.col("_sy") / n
+                   F.try_divide(n * F.col("_sxy") - F.col("_sx") * F.col("_sy"), den)
+                   ).otherwise(F.lit(0.0))
+    mean_x = F.try_divide(F.col("_sx"), n)
+    mean_y = F.try_divide(F.col("_sy"), n)
     return agg.select(*group, "n", slope.alias("slope"),
                       (mean_y - slope * mean_x - slope * F.lit(x_origin)).alias("intercept"),
                       "last_x", "last_y")
@@ -62,8 +63,8 @@ def leave_one_out_z(value: Column, n: Column, s: Column, ss: Column,
     they do not vary.
     """
     v = value.cast("double")
-    m = n - F.lit(1)
-    mean = (s - v) / m
-    var = ((ss - v * v) - m * mean * mean) / (m - F.lit(1))
+    m = (n - F.lit(1)).cast("double")
+    mean = F.try_divide(s - v, m)
+    var = F.try_divide((ss - v * v) - m * mean * mean, m - F.lit(1.0))
     sd = F.sqrt(F.greatest(var, F.lit(0.0)))
-    return F.when((m >= F.lit(min_n)) & (sd > F.lit(1e-9)), (v - mean) / sd)
+    return F.when((m >= F.lit(min_n)) & (sd > F.lit(1e-9)), F.try_divide(v - mean, sd))

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from starling.operators.quality import (
     count_duplicate_keys,
     count_nulls,
-    count_orphans,
     count_overlong,
     count_primary_key_violations,
+    reference_violations,
+    table_constraints,
 )
 from starling.plans.model import (
     DIMENSION_KEYS,
+    FACTS,
+    MODEL_TABLES,
     MODEL_WIDTHS,
     REFERENCES,
     REQUIRED_COLUMNS,
@@ -53,8 +56,12 @@ def validate_primary_key(w: Warehouse) -> DataFrame:
 
 def validate_foreign_key(w: Warehouse) -> DataFrame:
     """(fact_table, key_column, violations) for the eleven fact references."""
-    return _union([count_orphans(w.table(fact), fact, col, w.table(dim), col)
-                   for fact, col, dim in REFERENCES])
+    parts = []
+    for fact in FACTS:
+        refs = [(col, w.table(dim), col) for f, col, dim in REFERENCES if f == fact]
+        parts.append(reference_violations(w.table(fact), fact, refs)
+                     .withColumnRenamed("table_name", "fact_table"))
+    return _union(parts)
 
 
 def validate_max_length(st: Staging, w: Warehouse) -> DataFrame:
@@ -69,24 +76,22 @@ def constraint_gate(w: Warehouse) -> DataFrame:
 
     Constraint names read ``not_null(col)``, ``unique(cols)``,
     ``primary_key(col)``, ``foreign_key(col)`` and ``max_length(col,n)``.
-    Model widths are checked here; staging widths belong to the extracts and
-    are reported by ``validate_max_length``.
+    Each table is scanned once for all of its own constraints, and each fact
+    once more for all of its references.  Model widths are checked here;
+    staging widths belong to the extracts and are reported by
+    ``validate_max_length``.
     """
-    nn = validate_not_null(w).select(
-        "table_name", F.concat(F.lit("not_null("), F.col("column_name"), F.lit(")"))
-        .alias("constraint_name"), "violations")
-    uq = validate_unique(w).select(
-        "table_name", F.concat(F.lit("unique("), F.col("key_columns"), F.lit(")"))
-        .alias("constraint_name"), "violations")
-    pk = validate_primary_key(w).select(
-        "table_name", F.concat(F.lit("primary_key("), F.col("key_column"), F.lit(")"))
-        .alias("constraint_name"), "violations")
-    fk = validate_foreign_key(w).select(
-        F.col("fact_table").alias("table_name"),
-        F.concat(F.lit("foreign_key("), F.col("key_column"), F.lit(")")).alias("constraint_name"),
-        "violations")
-    ml = _union([count_overlong(w.table(t), t, widths) for t, widths in MODEL_WIDTHS.items()])
-    ml = ml.select("table_name", F.concat(F.lit("max_length("), F.col("column_name"), F.lit(","),
-                                          F.col("max_length").cast("string"), F.lit(")"))
-                   .alias("constraint_name"), "violations")
-    return _union([nn, uq, pk, fk, ml])
+    parts = []
+    for table in MODEL_TABLES:
+        key = DIMENSION_KEYS.get(table)
+        parts.append(table_constraints(
+            w.table(table), table, REQUIRED_COLUMNS.get(table, ()),
+            unique=[key[1]] if key else (), primary_key=key[0] if key else None,
+            widths=MODEL_WIDTHS.get(table, ())))
+    for fact in FACTS:
+        refs = [(col, w.table(dim), col) for f, col, dim in REFERENCES if f == fact]
+        fk = reference_violations(w.table(fact), fact, refs)
+        parts.append(fk.select("table_name", F.concat(F.lit("foreign_key("), F.col("key_column"),
+                                                      F.lit(")")).alias("constraint_name"),
+                               "violations"))
+    return _union(parts)

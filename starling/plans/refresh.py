@@ -84,17 +84,19 @@ def gate(w: Warehouse) -> DataFrame:
     return results
 
 
-def full_refresh(spark: SparkSession, st: Staging, root: str) -> DataFrame:
+def full_refresh(spark: SparkSession, st: Staging, root: str, source: str = "") -> DataFrame:
     """Rebuild the whole model from staging as a new published build.
 
     Returns (obj, rows) for the nine model tables.  Staging is only read.
+    ``source`` records which input the build was made from (see
+    ``storage.fingerprint``), so readers can tell whether it is current.
     """
     build_id = new_run_id()
     build = f"{root}/builds/{build_id}"
     w = write_build(spark, st, build)
     gate(w)
     summary = _counts(spark, w.tables()).cache()
-    publish(spark, root, build_id, summary)
+    publish(spark, root, build_id, summary, source)
     summary.unpersist()
     return spark.read.parquet(f"{build}/_published").select("obj", "rows")
 
@@ -119,37 +121,30 @@ def view_frames(spark: SparkSession, st: Staging, w: Warehouse) -> dict[str, Dat
 VIEW_NAMES = tuple(REPORTING_VIEWS) + QUALITY_VIEWS
 
 
-def publish_views(spark: SparkSession, st: Staging, root: str) -> DataFrame:
-    """Create or replace the ten named views over the newest published build.
-
-    Returns (view_name, rows).
-    """
-    frames = view_frames(spark, st, current_build(spark, root))
+def publish_views(spark: SparkSession, st: Staging, w: Warehouse) -> DataFrame:
+    """Create or replace the ten named views over one build; return (view_name, rows)."""
+    frames = view_frames(spark, st, w)
     for name, df in frames.items():
         df.createOrReplaceTempView(name)
     return row_counts(spark, [(n, spark.table(n)) for n in VIEW_NAMES], "view_name", "rows")
 
 
-def export_views(spark: SparkSession, st: Staging, root: str, target: str) -> DataFrame:
-    """Snapshot each view of the newest build into ``target/<view_name>``, replacing it.
+def export_views(spark: SparkSession, st: Staging, w: Warehouse, target: str) -> DataFrame:
+    """Snapshot each view of a build into ``target/<view_name>``, replacing it whole.
 
     Returns (view_name, rows) as read back from the snapshots.
     """
-    frames = view_frames(spark, st, current_build(spark, root))
+    frames = view_frames(spark, st, w)
     for name in VIEW_NAMES:
         write_table(frames[name], f"{target}/{name}")
     return row_counts(spark, [(n, spark.read.parquet(f"{target}/{n}")) for n in VIEW_NAMES],
                       "view_name", "rows")
 
 
-def data_quality_refresh(spark: SparkSession, st: Staging, root: str) -> DataFrame:
-    """Recompute and store the quality datasets of the newest build; return the checks."""
-    build = latest_build(spark, root)
-    if build is None:
-        raise FileNotFoundError(f"no published build under {root}")
+def data_quality_refresh(spark: SparkSession, st: Staging, build: str) -> DataFrame:
+    """Recompute and store the quality datasets of the build at ``build``; return the checks."""
     w = Warehouse.load(spark, build)
-    run = new_run_id()
-    out = f"{build}/quality/{run}"
+    out = f"{build}/quality/{new_run_id()}"
     datasets = {
         "vw_dq_rowcounts": quality.vw_dq_rowcounts(spark, st, w),
         "vw_dq_coverage": quality.vw_dq_coverage(spark, w),

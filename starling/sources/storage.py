@@ -61,17 +61,40 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 PUBLISHED = "_published"
 
 
-def publish(spark: SparkSession, root: str, build_id: str, summary: DataFrame) -> None:
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths``: names, sizes and modification times.
+
+    File contents are not read.  The digest is a sum of per-file hashes, so
+    it is computed in parallel and does not depend on listing order; any
+    added, removed, resized or rewritten file changes it.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(paths).select("path", "length", "modificationTime"))
+    h = F.pmod(F.xxhash64("path", "length", "modificationTime"), F.lit(2147483647))
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("s"),
+                    F.max("modificationTime").alias("t")).first()
+    return f"{row['n']}-{row['s']}-{row['t']}"
+
+
+def publish(spark: SparkSession, root: str, build_id: str, summary: DataFrame,
+            source: str = "") -> None:
     """Mark ``root/builds/build_id`` as published by writing its record last."""
-    write_table(summary.withColumn("build_id", F.lit(build_id)),
+    write_table(summary.withColumn("build_id", F.lit(build_id)).withColumn("source", F.lit(source)),
                 f"{root}/builds/{build_id}/{PUBLISHED}")
 
 
-def latest_build(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest published build under ``root``, or None."""
+def latest_build(spark: SparkSession, root: str, source: str | None = None) -> str | None:
+    """Folder of the newest published build under ``root``, or None.
+
+    With ``source``, only builds made from input with that fingerprint count.
+    """
     try:
-        records = spark.read.parquet(f"{root}/builds/*/{PUBLISHED}")
+        records = spark.read.option("mergeSchema", "true").parquet(f"{root}/builds/*/{PUBLISHED}")
     except AnalysisException:
         return None
+    if source is not None:
+        if "source" not in records.columns:
+            return None
+        records = records.where(F.col("source") == F.lit(source))
     row = records.agg(F.max("build_id").alias("b")).first()
     return None if row is None or row["b"] is None else f"{root}/builds/{row['b']}"
