@@ -150,13 +150,19 @@ def count_overlong(df: DataFrame, table_name: str, widths: Sequence[tuple[str, i
 
 def table_constraints(df: DataFrame, table_name: str, required: Sequence[str] = (),
                       unique: Sequence[Sequence[str]] = (), primary_key: str | None = None,
-                      widths: Sequence[tuple[str, int]] = ()) -> DataFrame:
+                      widths: Sequence[tuple[str, int]] = (),
+                      references: Sequence[tuple[str, DataFrame, str]] = ()) -> DataFrame:
     """(table_name, constraint_name, violations) for one table in a single scan.
 
     Checks ``not_null(c)`` for each required column, ``unique(a,b)`` for each
     natural key (rows beyond the first per value, NULL keys ignored),
-    ``primary_key(k)`` (NULL plus repeated keys) and ``max_length(c,n)``.
+    ``primary_key(k)`` (NULL plus repeated keys), ``max_length(c,n)`` and
+    ``foreign_key(c)`` for each reference ``(column, dim, dim_column)``: a
+    NULL key or one missing from the dimension.  References are resolved by
+    left joins against the dimensions' distinct keys, so the table itself is
+    read once and never multiplied.
     """
+    rows = df
     metrics: list[tuple[str, Column]] = []
     for c in required:
         metrics.append((f"not_null({c})", F.count_if(F.col(c).isNull())))
@@ -172,8 +178,13 @@ def table_constraints(df: DataFrame, table_name: str, required: Sequence[str] =
                         F.count_if(k.isNull()) + F.count(k) - F.count_distinct(k)))
     for c, w in widths:
         metrics.append((f"max_length({c},{w})", F.count_if(F.char_length(F.col(c)) > F.lit(w))))
+    for i, (column, dim, dim_column) in enumerate(references):
+        keys = (dim.select(F.col(dim_column).alias(f"_ref{i}")).where(F.col(f"_ref{i}").isNotNull())
+                .distinct())
+        rows = rows.join(keys, rows[column] == keys[f"_ref{i}"], "left")
+        metrics.append((f"foreign_key({column})", F.count_if(F.col(f"_ref{i}").isNull())))
     aliases = [f"m{i}" for i in range(len(metrics))]
-    agg = df.agg(*[m.cast("long").alias(a) for (_, m), a in zip(metrics, aliases)])
+    agg = rows.agg(*[m.cast("long").alias(a) for (_, m), a in zip(metrics, aliases)])
     names = F.create_map(*[x for (n, _), a in zip(metrics, aliases) for x in (F.lit(a), F.lit(n))])
     return _stack(agg, aliases, "_m", "violations").select(
         F.lit(table_name).alias("table_name"), names[F.col("_m")].alias("constraint_name"),
@@ -182,18 +193,18 @@ def table_constraints(df: DataFrame, table_name: str, required: Sequence[str] =
 
 def reference_violations(df: DataFrame, table_name: str,
                          references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
-    """(table_name, key_column, violations) for all references of one fact, in one scan.
+    """(table_name, key_column, violations) for the references of one fact.
 
-    Each reference ``(column, dim, dim_column)`` is looked up with a left
-    join on the dimension's distinct keys; a NULL or unknown key violates it.
+    Each reference ``(column, dim, dim_column)`` counts fact rows whose key
+    is NULL or has no equal in the dimension (an anti-join, so repeated
+    dimension keys never multiply fact rows).
     """
-    joined = df.select(*[c for c, _, _ in references])
-    flags = []
-    for i, (column, dim, dim_column) in enumerate(references):
-        keys = (dim.select(F.col(dim_column).alias(f"_k{i}")).where(F.col(f"_k{i}").isNotNull())
-                .distinct().withColumn(f"_hit{i}", F.lit(True)))
-        joined = joined.join(keys, joined[column] == keys[f"_k{i}"], "left").drop(f"_k{i}")
-        flags.append((column, F.count_if(F.col(f"_hit{i}").isNull()).cast("long")))
-    agg = joined.agg(*[f.alias(c) for c, f in flags])
-    return _stack(agg, [c for c, _ in flags], "key_column", "violations").select(
-        F.lit(table_name).alias("table_name"), "key_column", "violations")
+    parts = [orphans(df.select(column), column, dim, dim_column)
+             .agg(F.count(F.lit(1)).cast("long").alias("violations"))
+             .select(F.lit(table_name).alias("table_name"), F.lit(column).alias("key_column"),
+                     "violations")
+             for column, dim, dim_column in references]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

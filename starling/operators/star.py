@@ -45,8 +45,10 @@ def surrogate_key(df: DataFrame, natural_key: Sequence[str], key_name: str,
     order = [F.col(c).asc_nulls_first() for c in natural_key]
     numbered = keyed.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+    # Bucket sizes come from the numbered rows themselves, so the input is
+    # computed and shuffled once and both branches share that exchange.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = (numbered.groupBy("_bucket").agg(F.max("_rn").alias("_n"))
                .select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
     # ``offsets`` has at most ``n`` rows, one per bucket.
     return (numbered.join(F.broadcast(offsets), "_bucket")

@@ -76,22 +76,17 @@ def constraint_gate(w: Warehouse) -> DataFrame:
 
     Constraint names read ``not_null(col)``, ``unique(cols)``,
     ``primary_key(col)``, ``foreign_key(col)`` and ``max_length(col,n)``.
-    Each table is scanned once for all of its own constraints, and each fact
-    once more for all of its references.  Model widths are checked here;
+    Each table is scanned once for all of its constraints, references
+    included.  Model widths are checked here;
     staging widths belong to the extracts and are reported by
     ``validate_max_length``.
     """
     parts = []
     for table in MODEL_TABLES:
         key = DIMENSION_KEYS.get(table)
+        refs = [(col, w.table(dim), col) for f, col, dim in REFERENCES if f == table]
         parts.append(table_constraints(
             w.table(table), table, REQUIRED_COLUMNS.get(table, ()),
             unique=[key[1]] if key else (), primary_key=key[0] if key else None,
-            widths=MODEL_WIDTHS.get(table, ())))
-    for fact in FACTS:
-        refs = [(col, w.table(dim), col) for f, col, dim in REFERENCES if f == fact]
-        fk = reference_violations(w.table(fact), fact, refs)
-        parts.append(fk.select("table_name", F.concat(F.lit("foreign_key("), F.col("key_column"),
-                                                      F.lit(")")).alias("constraint_name"),
-                               "violations"))
+            widths=MODEL_WIDTHS.get(table, ()), references=refs))
     return _union(parts)

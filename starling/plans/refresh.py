@@ -30,7 +30,14 @@ from starling.plans.model import (
 from starling.plans.quality import QUALITY_VIEWS
 from starling.plans.views import REPORTING_VIEWS
 from starling.sources.staging import SUBJECTS, Staging, staging_table_name
-from starling.sources.storage import latest_build, new_run_id, publish, table_exists, write_table
+from starling.sources.storage import (
+    latest_build,
+    new_run_id,
+    publish,
+    table_exists,
+    write_table,
+    write_tables,
+)
 
 # A dimension with at most this many rows is broadcast into fact loads.
 BROADCAST_MAX_ROWS = 200_000
@@ -58,17 +65,15 @@ def write_build(spark: SparkSession, st: Staging, build: str) -> Warehouse:
     broadcast; a larger one is joined by shuffle instead.
     """
     dims = derive_dimensions(spark, st)
-    for name, df in zip(DIMENSIONS, [dims.school, dims.date, dims.grade, dims.student_group,
-                                     dims.jobclass]):
-        write_table(df, f"{build}/{name}")
+    write_tables({f"{build}/{name}": df for name, df in zip(
+        DIMENSIONS, [dims.school, dims.date, dims.grade, dims.student_group, dims.jobclass])})
     loaded = {name: spark.read.parquet(f"{build}/{name}") for name in DIMENSIONS}
     sizes = {r["obj"]: r["rows"] for r in _counts(spark, list(loaded.items())).collect()}
     stored = Dimensions(loaded["dim.school"], loaded["dim.date"], loaded["dim.grade"],
                         loaded["dim.student_group"], loaded["dim.jobclass"],
                         _broadcastable(sizes))
     w = Warehouse.from_dimensions(st, stored)
-    for name in FACTS:
-        write_table(w.table(name), f"{build}/{name}")
+    write_tables({f"{build}/{name}": w.table(name) for name in FACTS})
     return Warehouse.load(spark, build)
 
 
@@ -84,7 +89,7 @@ def gate(w: Warehouse) -> DataFrame:
     return results
 
 
-def full_refresh(spark: SparkSession, st: Staging, root: str, source: str = "") -> DataFrame:
+def full_refresh(spark: SparkSession, st: Staging, root: str, source: str = "any") -> DataFrame:
     """Rebuild the whole model from staging as a new published build.
 
     Returns (obj, rows) for the nine model tables.  Staging is only read.
@@ -98,7 +103,8 @@ def full_refresh(spark: SparkSession, st: Staging, root: str, source: str = "")
     summary = _counts(spark, w.tables()).cache()
     publish(spark, root, build_id, summary, source)
     summary.unpersist()
-    return spark.read.parquet(f"{build}/_published").select("obj", "rows")
+    return spark.read.parquet(f"{root}/published/source={source}/build={build_id}").select(
+        "obj", "rows")
 
 
 def current_build(spark: SparkSession, root: str) -> Warehouse:

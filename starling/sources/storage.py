@@ -10,7 +10,9 @@ build.  All locations live under the shared folder that the cluster names in
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +48,22 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def write_tables(tables: dict[str, DataFrame], threads: int = 4) -> None:
+    """Write independent tables (path -> DataFrame) as concurrent Spark jobs.
+
+    Each write is its own job; submitting them from several driver threads
+    lets the scheduler run their stages side by side instead of one job
+    leaving the cluster idle while a small stage finishes.
+    """
+    if len(tables) <= 1 or threads <= 1:
+        for path, df in tables.items():
+            write_table(df, path)
+        return
+    with ThreadPoolExecutor(max_workers=min(threads, len(tables))) as pool:
+        for f in [pool.submit(write_table, df, path) for path, df in tables.items()]:
+            f.result()
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
@@ -58,29 +76,29 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-PUBLISHED = "_published"
-
-
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths``: names, sizes and modification times.
 
-    File contents are not read.  The digest is a sum of per-file hashes, so
-    it is computed in parallel and does not depend on listing order; any
-    added, removed, resized or rewritten file changes it.
+    File contents are not read.  The digest combines a sum of per-file
+    hashes, so it is computed in parallel and does not depend on listing
+    order; any added, removed, resized or rewritten file changes it.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(paths).select("path", "length", "modificationTime"))
     h = F.pmod(F.xxhash64("path", "length", "modificationTime"), F.lit(2147483647))
     row = files.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("s"),
                     F.max("modificationTime").alias("t")).first()
-    return f"{row['n']}-{row['s']}-{row['t']}"
+    return hashlib.sha1(f"{row['n']}|{row['s']}|{row['t']}".encode()).hexdigest()[:20]
 
 
 def publish(spark: SparkSession, root: str, build_id: str, summary: DataFrame,
-            source: str = "") -> None:
-    """Mark ``root/builds/build_id`` as published by writing its record last."""
-    write_table(summary.withColumn("build_id", F.lit(build_id)).withColumn("source", F.lit(source)),
-                f"{root}/builds/{build_id}/{PUBLISHED}")
+            source: str = "any") -> None:
+    """Mark ``root/builds/build_id`` as published by writing its record last.
+
+    The record lands under ``published/source=<source>/build=<build_id>``, so
+    finding the newest build of one input is a listing, not a query.
+    """
+    write_table(summary, f"{root}/published/source={source}/build={build_id}")
 
 
 def latest_build(spark: SparkSession, root: str, source: str | None = None) -> str | None:
@@ -88,13 +106,10 @@ def latest_build(spark: SparkSession, root: str, source: str | None = None) -> s
 
     With ``source``, only builds made from input with that fingerprint count.
     """
+    where = f"{root}/published" + (f"/source={source}" if source is not None else "")
     try:
-        records = spark.read.option("mergeSchema", "true").parquet(f"{root}/builds/*/{PUBLISHED}")
+        files = spark.read.parquet(where).inputFiles()
     except AnalysisException:
         return None
-    if source is not None:
-        if "source" not in records.columns:
-            return None
-        records = records.where(F.col("source") == F.lit(source))
-    row = records.agg(F.max("build_id").alias("b")).first()
-    return None if row is None or row["b"] is None else f"{root}/builds/{row['b']}"
+    builds = [seg[len("build="):] for f in files for seg in f.split("/") if seg.startswith("build=")]
+    return f"{root}/builds/{max(builds)}" if builds else None
\ No newline at end of file
