@@ -415,6 +415,6 @@ def data_quality_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply staged extract files in arrival order to an incrementally kept model."""
-    root = work_dir(spark, "incremental", source_key(source_dir))
+    root = work_dir(spark, "incremental", "model", source_key(source_dir))
     return refresh.incremental_refresh(spark, staging(spark, source_dir),
                                        read_extract_files(spark, source_dir), root)

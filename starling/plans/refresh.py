@@ -259,18 +259,21 @@ def incremental_refresh(spark: SparkSession, st: Staging, files: DataFrame, root
                else spark.createDataFrame([], "file_name string, batch int"))
     done = applied.agg(F.coalesce(F.max("batch"), F.lit(0)).alias("b")).first()["b"]
     pending = arrivals(files, st).join(applied, "file_name", "left_anti")
+    # One row per pending file (the file log, not the data), split into steps
+    # in arrival order.  The plan is written down before any step runs, so
+    # appending to the log cannot reshuffle the steps still to come.
     order = Window.orderBy("arrived_at", "file_name")
-    # One row per pending file: the file log, not the data.
-    pending = pending.withColumn("step", F.ntile(batches).over(order)).cache()
-    steps = [r["step"] for r in pending.select("step").distinct().orderBy("step").collect()]
+    plan_path = f"{root}/plans/{new_run_id()}"
+    write_table(pending.withColumn("step", F.ntile(batches).over(order)), plan_path)
+    plan = spark.read.parquet(plan_path)
+    steps = [r["step"] for r in plan.select("step").distinct().orderBy("step").collect()]
     for step in steps:
         batch = done + 1
-        step_files = pending.where(F.col("step") == step).select("file_name")
+        step_files = plan.where(F.col("step") == step).select("file_name")
         _apply_batch(spark, st, applied, step_files, root, batch, done)
         write_table(step_files.withColumn("batch", F.lit(batch)), log_path, mode="append")
         applied = spark.read.parquet(log_path)
         done = batch
-    pending.unpersist()
     return _counts(spark, load_incremental(spark, root).tables())
 
 
