@@ -24,7 +24,13 @@ from starling.sources.staging import (
     read_staging_table,
     staging_table_name,
 )
-from starling.sources.storage import fingerprint, latest_build, new_run_id, work_dir, write_table
+from starling.sources.storage import (
+    fingerprint,
+    latest_build,
+    new_run_id,
+    work_dir,
+    write_tables,
+)
 
 
 def staging(spark: SparkSession, source_dir: str) -> Staging:
@@ -321,8 +327,7 @@ def latest_revision_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write revision-resolved staging tables; report kept rows per file."""
     target = work_dir(spark, "revised", new_run_id())
     tables = insights.latest_revision(staging(spark, source_dir))
-    for subject, df in tables.items():
-        write_table(df, f"{target}/{staging_table_name(subject)}")
+    write_tables({f"{target}/{staging_table_name(s)}": df for s, df in tables.items()})
     return insights.kept_rows_per_file(
         {s: spark.read.parquet(f"{target}/{staging_table_name(s)}") for s in tables})
 

@@ -151,7 +151,8 @@ def count_overlong(df: DataFrame, table_name: str, widths: Sequence[tuple[str, i
 def table_constraints(df: DataFrame, table_name: str, required: Sequence[str] = (),
                       unique: Sequence[Sequence[str]] = (), primary_key: str | None = None,
                       widths: Sequence[tuple[str, int]] = (),
-                      references: Sequence[tuple[str, DataFrame, str]] = ()) -> DataFrame:
+                      references: Sequence[tuple[str, DataFrame, str]] = (),
+                      row_count: bool = False) -> DataFrame:
     """(table_name, constraint_name, violations) for one table in a single scan.
 
     Checks ``not_null(c)`` for each required column, ``unique(a,b)`` for each
@@ -160,10 +161,13 @@ def table_constraints(df: DataFrame, table_name: str, required: Sequence[str] =
     ``foreign_key(c)`` for each reference ``(column, dim, dim_column)``: a
     NULL key or one missing from the dimension.  References are resolved by
     left joins against the dimensions' distinct keys, so the table itself is
-    read once and never multiplied.
+    read once and never multiplied.  With ``row_count`` the same scan also
+    reports the table's rows under the name ``rows``.
     """
     rows = df
     metrics: list[tuple[str, Column]] = []
+    if row_count:
+        metrics.append(("rows", F.count(F.lit(1))))
     for c in required:
         metrics.append((f"not_null({c})", F.count_if(F.col(c).isNull())))
     for key in unique:

@@ -72,12 +72,17 @@ def validate_max_length(st: Staging, w: Warehouse) -> DataFrame:
 
 
 def constraint_gate(w: Warehouse) -> DataFrame:
+    return constraint_report(w).where(F.col("constraint_name") != F.lit("rows"))
+
+
+def constraint_report(w: Warehouse) -> DataFrame:
     """(table_name, constraint_name, violations), one row per model constraint.
 
     Constraint names read ``not_null(col)``, ``unique(cols)``,
     ``primary_key(col)``, ``foreign_key(col)`` and ``max_length(col,n)``.
     Each table is scanned once for all of its constraints, references
-    included.  Model widths are checked here;
+    included; the same scan reports each table's row count as a
+    ``rows`` entry, which ``constraint_gate`` leaves out.  Model widths are checked here;
     staging widths belong to the extracts and are reported by
     ``validate_max_length``.
     """
@@ -88,5 +93,5 @@ def constraint_gate(w: Warehouse) -> DataFrame:
         parts.append(table_constraints(
             w.table(table), table, REQUIRED_COLUMNS.get(table, ()),
             unique=[key[1]] if key else (), primary_key=key[0] if key else None,
-            widths=MODEL_WIDTHS.get(table, ()), references=refs))
+            widths=MODEL_WIDTHS.get(table, ()), references=refs, row_count=True))
     return _union(parts)

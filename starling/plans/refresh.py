@@ -77,16 +77,21 @@ def write_build(spark: SparkSession, st: Staging, build: str) -> Warehouse:
     return Warehouse.load(spark, build)
 
 
-def gate(w: Warehouse) -> DataFrame:
-    """Constraint violations of a build; raises ``BuildRejected`` when any exist."""
-    results = constraints.constraint_gate(w).cache()
-    bad = results.where(F.col("violations") > 0).collect()
-    results.unpersist()
+def gate(spark: SparkSession, w: Warehouse) -> DataFrame:
+    """Check a build's constraints; return its (obj, rows) when all pass.
+
+    One scan per table yields both the violations and the row counts.
+    Raises ``BuildRejected`` when any constraint is violated.
+    """
+    report = constraints.constraint_report(w).collect()  # one row per constraint
+    bad = [r for r in report if r["constraint_name"] != "rows" and r["violations"] > 0]
     if bad:
         listed = ", ".join(f"{r['table_name']}.{r['constraint_name']}={r['violations']}"
                            for r in bad)
         raise BuildRejected(f"build violates constraints: {listed}")
-    return results
+    counts = [(r["table_name"], r["violations"]) for r in report
+              if r["constraint_name"] == "rows"]
+    return spark.createDataFrame(counts, "obj string, rows bigint")
 
 
 def full_refresh(spark: SparkSession, st: Staging, root: str, source: str = "any") -> DataFrame:
@@ -99,10 +104,8 @@ def full_refresh(spark: SparkSession, st: Staging, root: str, source: str = "any
     build_id = new_run_id()
     build = f"{root}/builds/{build_id}"
     w = write_build(spark, st, build)
-    gate(w)
-    summary = _counts(spark, w.tables()).cache()
+    summary = gate(spark, w)
     publish(spark, root, build_id, summary, source)
-    summary.unpersist()
     return spark.read.parquet(f"{root}/published/source={source}/build={build_id}").select(
         "obj", "rows")
 
@@ -141,8 +144,7 @@ def export_views(spark: SparkSession, st: Staging, w: Warehouse, target: str) ->
     Returns (view_name, rows) as read back from the snapshots.
     """
     frames = view_frames(spark, st, w)
-    for name in VIEW_NAMES:
-        write_table(frames[name], f"{target}/{name}")
+    write_tables({f"{target}/{name}": frames[name] for name in VIEW_NAMES})
     return row_counts(spark, [(n, spark.read.parquet(f"{target}/{n}")) for n in VIEW_NAMES],
                       "view_name", "rows")
 
@@ -157,8 +159,7 @@ def data_quality_refresh(spark: SparkSession, st: Staging, build: str) -> DataFr
         "vw_dq_checks": quality.vw_dq_checks(spark, w),
         "vw_dq_flagged": quality.vw_dq_flagged(w),
     }
-    for name, df in datasets.items():
-        write_table(df, f"{out}/{name}")
+    write_tables({f"{out}/{name}": df for name, df in datasets.items()})
     return spark.read.parquet(f"{out}/vw_dq_checks")
 
 
@@ -170,8 +171,7 @@ def stage_extracts(spark: SparkSession, extracts: dict[str, DataFrame], target:
     Nothing is cast, trimmed or removed; the counts are read back from the
     written tables.
     """
-    for subject in SUBJECTS:
-        write_table(extracts[subject], f"{target}/{staging_table_name(subject)}")
+    write_tables({f"{target}/{staging_table_name(s)}": extracts[s] for s in SUBJECTS})
     return row_counts(spark, [(s, spark.read.parquet(f"{target}/{staging_table_name(s)}"))
                               for s in SUBJECTS], "table_name", "row_count")
 
