@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from starling.plans import constraints, insights, profiling, quality, refresh, reports, views
-from starling.plans.model import Warehouse, unpivot_grades as _unpivot_grades
+from starling.plans.model import MODEL_VERSION, Warehouse, unpivot_grades as _unpivot_grades
 from starling.sources.staging import (
     SUBJECTS,
     Staging,
@@ -49,7 +49,7 @@ def current_build(spark: SparkSession, source_dir: str) -> str:
     first.
     """
     root = warehouse_root(spark, source_dir)
-    source = fingerprint(spark, staging_paths(source_dir))
+    source = build_source(spark, source_dir)
     build = latest_build(spark, root, source)
     if build is None:
         refresh.full_refresh(spark, staging(spark, source_dir), root, source)
@@ -57,6 +57,11 @@ def current_build(spark: SparkSession, source_dir: str) -> str:
     return build
 
 
+def build_source(spark: SparkSession, source_dir: str) -> str:
+    """What a build is made from: the model version and the staging files' fingerprint."""
+    return f"{MODEL_VERSION}-{fingerprint(spark, staging_paths(source_dir))}"
+
+
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The current published build as DataFrames; queries read stored tables."""
     return Warehouse.load(spark, current_build(spark, source_dir))
@@ -397,7 +402,7 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild and publish the model from the staging tables in ``source_dir``."""
     return refresh.full_refresh(spark, staging(spark, source_dir),
                                 warehouse_root(spark, source_dir),
-                                fingerprint(spark, staging_paths(source_dir)))
+                                build_source(spark, source_dir))
 
 
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -48,6 +48,10 @@ ALL_STUDENTS = "All Students"
 ALL_JOBS = "All"
 TOTAL_EXPENDITURES = "Total Expenditures"
 
+# Version of the stored model: change it whenever the stored layout or a
+# rule of the model changes, so builds made under the old rules are not reused.
+MODEL_VERSION = "m2"
+
 DIMENSIONS = ("dim.school", "dim.date", "dim.grade", "dim.student_group", "dim.jobclass")
 FACTS = ("fact.enrollment", "fact.attendance", "fact.staffing", "fact.expenditures")
 MODEL_TABLES = DIMENSIONS + FACTS
@@ -89,6 +93,37 @@ REQUIRED_COLUMNS = {
     "fact.expenditures": ("school_key", "date_key"),
 }
 
+# Stored columns and types of each model table.
+TABLE_COLUMNS = {
+    "dim.school": [("school_key", "int"), ("org_code", "string"), ("org_name", "string"),
+                   ("org_type", "string"), ("dist_code", "string"), ("dist_name", "string")],
+    "dim.date": [("date_key", "int"), ("school_year", "int"), ("sy_label", "string")],
+    "dim.grade": [("grade_key", "int"), ("grade_code", "string"), ("grade_order", "int"),
+                  ("grade_label", "string")],
+    "dim.student_group": [("student_group_key", "int"), ("student_group", "string"),
+                          ("is_all_students", "boolean")],
+    "dim.jobclass": [("jobclass_key", "int"), ("jobclass_cat", "string"), ("jobclass", "string"),
+                     ("is_all", "boolean")],
+    "fact.enrollment": [("school_key", "int"), ("date_key", "int"), ("grade_key", "int"),
+                        ("enrolled", "int")],
+    "fact.attendance": [("school_key", "int"), ("date_key", "int"), ("student_group_key", "int"),
+                        ("attend_period", "string"), ("attend_rate", "decimal(5,2)"),
+                        ("avg_days_absent", "decimal(6,2)"),
+                        ("pct_chronic_abs_10", "decimal(5,2)"),
+                        ("pct_chronic_abs_20", "decimal(5,2)")],
+    "fact.staffing": [("school_key", "int"), ("date_key", "int"), ("jobclass_key", "int"),
+                      ("fte_total", "decimal(10,1)")],
+    "fact.expenditures": [("school_key", "int"), ("date_key", "int"), ("ind_cat", "string"),
+                          ("ind_subcat", "string"), ("ind_value", "decimal(18,2)"),
+                          ("ind_value_type", "string")],
+}
+TABLE_SCHEMAS = {name: ", ".join(f"{c} {t}" for c, t in cols)
+                 for name, cols in TABLE_COLUMNS.items()}
+
+# Facts are stored partitioned by school year, so a year filter on the date
+# dimension prunes fact files at run time.
+FACT_PARTITION = "date_key"
+
 # Declared text widths of model columns.
 MODEL_WIDTHS = {
     "dim.date": [("sy_label", 9)],
@@ -305,13 +340,19 @@ class Warehouse:
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Warehouse":
-        return Warehouse(**{name.replace(".", "_"): spark.read.parquet(f"{path}/{name}")
+        return Warehouse(**{name.replace(".", "_"): read_model_table(spark, path, name)
                             for name in MODEL_TABLES})
 
     def with_tables(self, **tables: DataFrame) -> "Warehouse":
         return replace(self, **tables)
 
 
+def read_model_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One stored model table, in its declared column order, even when empty."""
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{path}/{name}")
+    return df.select(*[c for c, _ in TABLE_COLUMNS[name]])
+
+
 def derive_dimensions(spark: SparkSession, staging: Staging) -> Dimensions:
     return Dimensions(school=dim_school(staging), date=dim_date(staging), grade=dim_grade(spark),
                       student_group=dim_student_group(staging), jobclass=dim_jobclass(staging))

@@ -16,8 +16,10 @@ from starling.operators.star import conform_first, surrogate_key
 from starling.plans import constraints, quality
 from starling.plans.model import (
     DIMENSIONS,
+    FACT_PARTITION,
     FACTS,
     ORG_COLUMNS,
+    TABLE_SCHEMAS,
     Dimensions,
     Warehouse,
     derive_dimensions,
@@ -26,6 +28,7 @@ from starling.plans.model import (
     dim_jobclass as _dim_jobclass,
     dim_student_group as _dim_student_group,
     fact_expenditures,
+    read_model_table,
 )
 from starling.plans.quality import QUALITY_VIEWS
 from starling.plans.views import REPORTING_VIEWS
@@ -67,13 +70,14 @@ def write_build(spark: SparkSession, st: Staging, build: str) -> Warehouse:
     dims = derive_dimensions(spark, st)
     write_tables({f"{build}/{name}": df for name, df in zip(
         DIMENSIONS, [dims.school, dims.date, dims.grade, dims.student_group, dims.jobclass])})
-    loaded = {name: spark.read.parquet(f"{build}/{name}") for name in DIMENSIONS}
+    loaded = {name: read_model_table(spark, build, name) for name in DIMENSIONS}
     sizes = {r["obj"]: r["rows"] for r in _counts(spark, list(loaded.items())).collect()}
     stored = Dimensions(loaded["dim.school"], loaded["dim.date"], loaded["dim.grade"],
                         loaded["dim.student_group"], loaded["dim.jobclass"],
                         _broadcastable(sizes))
     w = Warehouse.from_dimensions(st, stored)
-    write_tables({f"{build}/{name}": w.table(name) for name in FACTS})
+    write_tables({f"{build}/{name}": w.table(name) for name in FACTS},
+                 partition_by=[FACT_PARTITION])
     return Warehouse.load(spark, build)
 
 
@@ -319,7 +323,7 @@ def _apply_batch(spark, st, applied, step_files, root, batch, prev_batch):
 
 
 def _load_dims(spark: SparkSession, root: str, batch: int) -> Dimensions:
-    t = {name: spark.read.parquet(f"{root}/dims/batch={batch}/{name}") for name in DIMENSIONS}
+    t = {name: read_model_table(spark, f"{root}/dims/batch={batch}", name) for name in DIMENSIONS}
     return Dimensions(t["dim.school"], t["dim.date"], t["dim.grade"], t["dim.student_group"],
                       t["dim.jobclass"])
 
@@ -331,9 +335,6 @@ def load_incremental(spark: SparkSession, root: str) -> Warehouse:
     tables = {"dim_school": dims.school, "dim_date": dims.date, "dim_grade": dims.grade,
               "dim_student_group": dims.student_group, "dim_jobclass": dims.jobclass}
     for name in FACTS:
-        df = spark.read.parquet(f"{root}/facts/{name}")
+        df = spark.read.schema(f"{TABLE_SCHEMAS[name]}, batch int").parquet(f"{root}/facts/{name}")
         tables[name.replace(".", "_")] = df.where(F.col("batch") <= F.lit(done)).drop("batch")
     return Warehouse(**tables)
-
-
-

@@ -48,7 +48,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def write_tables(tables: dict[str, DataFrame], threads: int = 4) -> None:
+def write_tables(tables: dict[str, DataFrame], threads: int = 4,
+                 partition_by: list[str] | None = None) -> None:
     """Write independent tables (path -> DataFrame) as concurrent Spark jobs.
 
     Each write is its own job; submitting them from several driver threads
@@ -57,10 +58,12 @@ def write_tables(tables: dict[str, DataFrame], threads: int = 4) -> None:
     """
     if len(tables) <= 1 or threads <= 1:
         for path, df in tables.items():
-            write_table(df, path)
+            write_table(df, path, partition_by=partition_by)
         return
     with ThreadPoolExecutor(max_workers=min(threads, len(tables))) as pool:
-        for f in [pool.submit(write_table, df, path) for path, df in tables.items()]:
+        futures = [pool.submit(write_table, df, path, "overwrite", partition_by)
+                   for path, df in tables.items()]
+        for f in futures:
             f.result()
 
 
