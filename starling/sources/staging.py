@@ -134,7 +134,7 @@ def load_staging(spark: SparkSession, source_dir: str) -> Staging:
         for s in SUBJECTS})
 
 
-def read_extract_csv(spark: SparkSession, path: str, subject: str,
+def read_staging_csv(spark: SparkSession, path: str, subject: str,
                      extracted_at: Column | None = None) -> DataFrame:
     """Read raw CSV extracts verbatim as text, failing on malformed rows.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starling.plans import refresh
 from starling.plans.model import Warehouse
-from starling.sources.staging import Staging, load_staging, read_extract_csv, read_extract_files
+from starling.sources.staging import Staging, load_staging, read_staging_csv, read_extract_files
 from starling.sources.storage import latest_build, new_run_id, work_dir
 from starling.streaming.staging_stream import stream_staging
 from tests.builders import staging, table
@@ -157,7 +157,7 @@ def test_csv_extracts_stay_verbatim(spark, tmp_path):
     d = Path(tmp_path) / "csv"
     d.mkdir()
     (d / "exp_2024_v1.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
-    df = read_extract_csv(spark, str(d), "expenditures")
+    df = read_staging_csv(spark, str(d), "expenditures")
     rows = df.orderBy("DIST_NAME").collect()
     assert [(r.SY, r.DIST_CODE, r.DIST_NAME, r.IND_VALUE) for r in rows] == [
         (" 2024 ", "02810000", None, None), ("2024", "2810000", "NORTH ", "12.5%"),
@@ -165,5 +165,5 @@ def test_csv_extracts_stay_verbatim(spark, tmp_path):
     assert {r.SOURCE_FILE for r in rows} == {"exp_2024_v1.csv"}
     (d / "bad.csv").write_text(header + "\n2024,1,2,3,4,5,6,7\n", encoding="utf-8")
     with pytest.raises(Exception):
-        read_extract_csv(spark, str(d), "expenditures").write.format("noop").mode(
+        read_staging_csv(spark, str(d), "expenditures").write.format("noop").mode(
             "overwrite").save()
