@@ -128,14 +128,6 @@ def count_primary_key_violations(df: DataFrame, table_name: str, key: str) -> Da
         F.lit(table_name).alias("table_name"), F.lit(key).alias("key_column"), "violations")
 
 
-def count_orphans(df: DataFrame, table_name: str, column: str, dim: DataFrame,
-                  dim_column: str) -> DataFrame:
-    """(fact_table, key_column, violations): references with no dimension row."""
-    return orphans(df, column, dim, dim_column).agg(
-        F.count(F.lit(1)).cast("long").alias("violations")).select(
-        F.lit(table_name).alias("fact_table"), F.lit(column).alias("key_column"), "violations")
-
-
 def count_overlong(df: DataFrame, table_name: str, widths: Sequence[tuple[str, int]]) -> DataFrame:
     """(table_name, column_name, max_length, violations) for text wider than declared.
 

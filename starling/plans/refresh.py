@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starling.operators.profile import row_counts
+from starling.operators.profile import lines_per_file, row_counts
 from starling.operators.star import conform_first, surrogate_key
 from starling.plans import constraints, quality
 from starling.plans.model import (
@@ -195,6 +195,22 @@ def file_row_reconciliation(files: DataFrame, st: Staging) -> DataFrame:
                          (file_rows == rows).alias("matches"))
 
 
+def csv_file_row_reconciliation(spark: SparkSession, csv_path: str, staged: DataFrame) -> DataFrame:
+    """Each delivered CSV file's data lines beside the rows staged from it.
+
+    Lines are counted from the files themselves (less one header line), so a
+    row lost in loading, or a quoted line break that joined two lines into
+    one row, shows up as a mismatch.
+    """
+    lines = lines_per_file(spark, csv_path)
+    rows = staged.groupBy(F.col("SOURCE_FILE").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("row_count"))
+    count = F.coalesce(F.col("row_count"), F.lit(0)).cast("long")
+    return (lines.join(rows, "file_name", "left")
+            .select("file_name", "file_rows", count.alias("row_count"),
+                    (F.col("file_rows") == count).alias("matches")))
+
+
 # -------------------------------------------------------- incremental refresh
 
 def arrivals(files: DataFrame, st: Staging) -> DataFrame:

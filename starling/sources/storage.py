@@ -67,10 +67,6 @@ def write_tables(tables: dict[str, DataFrame], threads: int = 4,
             f.result()
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema

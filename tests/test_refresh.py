@@ -163,6 +163,8 @@ def test_csv_extracts_stay_verbatim(spark, tmp_path):
         (" 2024 ", "02810000", None, None), ("2024", "2810000", "NORTH ", "12.5%"),
         ("2024", "02810000", "Springs, North", "23,722.90")]
     assert {r.SOURCE_FILE for r in rows} == {"exp_2024_v1.csv"}
+    recon = refresh.csv_file_row_reconciliation(spark, str(d), df).collect()
+    assert [tuple(r) for r in recon] == [("exp_2024_v1.csv", 3, 3, True)]
     (d / "bad.csv").write_text(header + "\n2024,1,2,3,4,5,6,7\n", encoding="utf-8")
     with pytest.raises(Exception):
         read_staging_csv(spark, str(d), "expenditures").write.format("noop").mode(
