@@ -11,6 +11,7 @@ school year extracted after newer ones) are accepted, never dropped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -23,29 +24,26 @@ def _write_counts(target: str):
     return write
 
 
-def stream_staging(spark: SparkSession, landing: dict[str, str], target: str,
-                   checkpoints: str, files_per_trigger: int = 1,
-                   available_now: bool = True) -> DataFrame:
-    """Stage rows that land as Parquet files under ``landing[subject]``.
+def start_staging_streams(spark: SparkSession, landing: dict[str, str], target: str,
+                          checkpoints: str, files_per_trigger: int = 1,
+                          available_now: bool = False) -> list[StreamingQuery]:
+    """Start staging rows that land as Parquet files under ``landing[subject]``.
 
-    Writes ``target/stg_<subject>`` (append) and ``target/staging_counts``
-    (subject, staging_rows, last_extracted_at).  With ``available_now`` the
-    job processes everything that has landed and stops; otherwise it runs
-    until stopped.  Returns the counts table as read after the run.
+    Appends to ``target/stg_<subject>`` and keeps ``target/staging_counts``
+    (subject, staging_rows, last_extracted_at) current.  Returns the running
+    queries; with ``available_now`` they stop once everything landed so far
+    has been processed.
     """
-    streams = {}
-    for subject in SUBJECTS:
-        streams[subject] = (spark.readStream.schema(staging_schema(subject))
-                            .option("maxFilesPerTrigger", files_per_trigger)
-                            .parquet(landing[subject]))
-    queries = []
+    streams = {subject: (spark.readStream.schema(staging_schema(subject))
+                         .option("maxFilesPerTrigger", files_per_trigger)
+                         .parquet(landing[subject]))
+               for subject in SUBJECTS}
+    writers = []
     for subject, stream in streams.items():
-        writer = (stream.writeStream.format("parquet")
-                  .option("path", f"{target}/{staging_table_name(subject)}")
-                  .option("checkpointLocation", f"{checkpoints}/{subject}")
-                  .outputMode("append"))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(writer.start())
+        writers.append(stream.writeStream.format("parquet")
+                       .option("path", f"{target}/{staging_table_name(subject)}")
+                       .option("checkpointLocation", f"{checkpoints}/{subject}")
+                       .outputMode("append"))
     tallies = None
     for subject, stream in streams.items():
         t = stream.select(F.lit(subject).alias("subject"), "EXTRACTED_AT")
@@ -53,15 +51,22 @@ def stream_staging(spark: SparkSession, landing: dict[str, str], target: str,
     counts = (tallies.groupBy("subject")
               .agg(F.count(F.lit(1)).alias("staging_rows"),
                    F.max("EXTRACTED_AT").alias("last_extracted_at")))
-    writer = (counts.writeStream.outputMode("complete")
-              .foreachBatch(_write_counts(f"{target}/staging_counts"))
-              .option("checkpointLocation", f"{checkpoints}/counts"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    queries.append(writer.start())
-    if not available_now:
-        return spark.createDataFrame([], "subject string, staging_rows bigint, "
-                                         "last_extracted_at timestamp_ntz")
-    for q in queries:
+    writers.append(counts.writeStream.outputMode("complete")
+                   .foreachBatch(_write_counts(f"{target}/staging_counts"))
+                   .option("checkpointLocation", f"{checkpoints}/counts"))
+    if available_now:
+        writers = [w.trigger(availableNow=True) for w in writers]
+    return [w.start() for w in writers]
+
+
+def stream_staging(spark: SparkSession, landing: dict[str, str], target: str,
+                   checkpoints: str, files_per_trigger: int = 1) -> DataFrame:
+    """Stage everything landed so far, then stop; return the counts table.
+
+    Rerunning with the same checkpoints picks up only files that landed since.
+    """
+    for q in start_staging_streams(spark, landing, target, checkpoints, files_per_trigger,
+                                   available_now=True):
         q.awaitTermination()
     return read_counts(spark, target)
 
