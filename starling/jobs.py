@@ -3,9 +3,11 @@
 Every job takes a Spark session and the folder holding the staging tables
 (``stg_enrollment``, ``stg_attendance``, ``stg_staffing``,
 ``stg_expenditures`` and ``extract_files``, as Parquet) and returns a
-DataFrame.  Jobs that only read derive the model lazily from staging, so
-Catalyst prunes whatever a result does not need; jobs that build or publish
-write to the shared work folder named by ``spark.checkpoint.dir``.
+DataFrame.  Jobs over the model read the current published build: the
+newest one made from exactly the current staging files, built first by a
+full refresh when there is none.  Profiles and analyses of the extracts
+read staging directly.  Everything stored goes under the shared work
+folder named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -34,10 +36,12 @@ from starling.sources.storage import (
 
 
 def staging(spark: SparkSession, source_dir: str) -> Staging:
+    """The four staging tables under ``source_dir``."""
     return load_staging(spark, source_dir)
 
 
 def staging_paths(source_dir: str) -> list[str]:
+    """Paths of the four staging tables under ``source_dir``."""
     return [f"{source_dir}/{staging_table_name(s)}.parquet" for s in SUBJECTS]
 
 
@@ -75,28 +79,34 @@ def derived_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 # ---------------------------------------------------------------- dimensions
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """School-year dimension: every castable year of any staging table, labelled."""
     return warehouse(spark, source_dir).dim_date
 
 
 def dim_school(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Organization dimension: one row per organization code, first name wins."""
     return warehouse(spark, source_dir).dim_school
 
 
 def dim_grade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grade dimension: the fifteen grades with their order and label."""
     return warehouse(spark, source_dir).dim_grade
 
 
 def dim_student_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Student group dimension, flagging the all-students total."""
     return warehouse(spark, source_dir).dim_student_group
 
 
 def dim_jobclass(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job class dimension, flagging the (All, All) grand total."""
     return warehouse(spark, source_dir).dim_jobclass
 
 
 # --------------------------------------------------------------------- facts
 
 def unpivot_grades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fifteen rows per enrollment row, one per grade column, text kept."""
     return _unpivot_grades(staging(spark, source_dir).enrollment)
 
 
@@ -113,6 +123,7 @@ def fact_enrollment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attendance facts reported by natural keys, measures cleaned."""
     w = warehouse(spark, source_dir)
     return (_natural(w, w.fact_attendance).join(w.dim_student_group, "student_group_key")
             .select("org_code", "school_year", "student_group", "attend_period", "attend_rate",
@@ -120,12 +131,14 @@ def fact_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_staffing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staffing facts reported by natural keys, FTE cleaned."""
     w = warehouse(spark, source_dir)
     return (_natural(w, w.fact_staffing).join(w.dim_jobclass, "jobclass_key")
             .select("org_code", "school_year", "jobclass_cat", "jobclass", "fte_total"))
 
 
 def fact_expenditures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spending facts reported by the district's code and school year."""
     w = warehouse(spark, source_dir)
     return _natural(w, w.fact_expenditures).select(
         "org_code", "school_year", "ind_cat", "ind_subcat", "ind_value", "ind_value_type")
@@ -134,142 +147,176 @@ def fact_expenditures(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------ reporting views
 
 def vw_enrollment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrollment by grade with school, year and grade names."""
     return views.vw_enrollment(warehouse(spark, source_dir))
 
 
 def vw_enrollment_by_school(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total enrollment per organization and year."""
     return views.vw_enrollment_by_school(warehouse(spark, source_dir))
 
 
 def vw_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attendance for every student group and period, with names."""
     return views.vw_attendance(warehouse(spark, source_dir))
 
 
 def vw_staffing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staff FTE for every job class, with names."""
     return views.vw_staffing(warehouse(spark, source_dir))
 
 
 def vw_expenditures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spending indicators by district and year, without codes."""
     return views.vw_expenditures(warehouse(spark, source_dir))
 
 
 def vw_operations_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flagship: enrollment and All Students attendance per school and year."""
     return views.vw_operations_summary(warehouse(spark, source_dir))
 
 
 # -------------------------------------------------------------- quality views
 
 def vw_dq_rowcounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging rows beside fact rows, per subject."""
     return quality.vw_dq_rowcounts(spark, staging(spark, source_dir), warehouse(spark, source_dir))
 
 
 def vw_dq_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First year, last year and distinct years per fact."""
     return quality.vw_dq_coverage(spark, warehouse(spark, source_dir))
 
 
 def vw_dq_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seven named quality rules, one row each."""
     return quality.vw_dq_checks(spark, warehouse(spark, source_dir))
 
 
 def vw_dq_flagged(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows behind three of the rules, with the bad value as text."""
     return quality.vw_dq_flagged(warehouse(spark, source_dir))
 
 
 def check_enrollment_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: enrollment facts with a negative head count."""
     return quality.check(spark, warehouse(spark, source_dir), "Enrollment non-negative")
 
 
 def check_attendance_rate_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: attendance rates outside 0-100."""
     return quality.check(spark, warehouse(spark, source_dir), "Attendance rate 0-100")
 
 
 def check_chronic_absence_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: ten-day chronic absence outside 0-100."""
     return quality.check(spark, warehouse(spark, source_dir), "Chronic absence 0-100")
 
 
 def check_fte_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: staffing facts with negative FTE."""
     return quality.check(spark, warehouse(spark, source_dir), "Staffing FTE non-negative")
 
 
 def check_per_pupil_positive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: total-spending facts that are zero or negative."""
     return quality.check(spark, warehouse(spark, source_dir), "Per-pupil spend positive")
 
 
 def check_enrollment_school_fk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: enrollment facts whose school key has no school."""
     return quality.check(spark, warehouse(spark, source_dir), "Enrollment school FK valid")
 
 
 def check_school_codes_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: whether any organization code occurs twice (a 0/1 flag)."""
     return quality.check(spark, warehouse(spark, source_dir), "School codes unique")
 
 
 def flagged_attendance_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attendance facts with a rate outside 0-100."""
     return quality.flagged_attendance_rate(warehouse(spark, source_dir))
 
 
 def flagged_negative_enrollment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrollment facts with a negative head count."""
     return quality.flagged_negative_enrollment(warehouse(spark, source_dir))
 
 
 def flagged_negative_fte(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staffing facts with negative FTE."""
     return quality.flagged_negative_fte(warehouse(spark, source_dir))
 
 
 # ------------------------------------------------------------ staging profile
 
 def staging_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of each staging table, repeats included."""
     return profiling.staging_row_counts(spark, staging(spark, source_dir))
 
 
 def preview_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Any five rows of each staging table, as JSON text."""
     return profiling.preview_staging(staging(spark, source_dir))
 
 
 def distinct_district_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw district codes in enrollment and staffing."""
     return profiling.distinct_district_codes(staging(spark, source_dir))
 
 
 def rows_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per raw school-year text in each staging table, sorted."""
     return profiling.rows_per_year(staging(spark, source_dir))
 
 
 def uncastable_total_cnt(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw TOTAL_CNT values that do not cast to an integer."""
     return profiling.uncastable_total_cnt(staging(spark, source_dir))
 
 
 def uncastable_fte_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw FTE_TOTAL values that do not cast to decimal(10,2)."""
     return profiling.uncastable_fte_total(staging(spark, source_dir))
 
 
 def uncastable_attend_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw ATTEND_RATE values that do not cast to decimal(10,2)."""
     return profiling.uncastable_attend_rate(staging(spark, source_dir))
 
 
 def uncastable_ind_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw IND_VALUE values that do not cast to decimal(18,2)."""
     return profiling.uncastable_ind_value(staging(spark, source_dir))
 
 
 def student_group_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sorted distinct student-group labels, NULL included."""
     return profiling.student_group_domain(staging(spark, source_dir))
 
 
 def jobclass_category_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sorted distinct job-class categories, NULL included."""
     return profiling.jobclass_category_domain(staging(spark, source_dir))
 
 
 def staging_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All post-load profiles of staging in one long table."""
     return profiling.staging_profile(spark, staging(spark, source_dir))
 
 
 def model_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the nine model tables."""
     return profiling.model_row_counts(spark, warehouse(spark, source_dir))
 
 
 def enrollment_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrollment staging rows whose code names no school."""
     return profiling.enrollment_unmatched(staging(spark, source_dir), warehouse(spark, source_dir))
 
 
 def file_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each logged extract file's data lines beside its staged rows."""
     return refresh.file_row_reconciliation(read_extract_files(spark, source_dir),
                                            staging(spark, source_dir))
 
@@ -277,33 +324,40 @@ def file_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- constraints
 
 def validate_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs per required model column."""
     return constraints.validate_not_null(warehouse(spark, source_dir))
 
 
 def validate_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated natural keys per dimension."""
     return constraints.validate_unique(warehouse(spark, source_dir))
 
 
 def validate_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL or repeated surrogate keys per dimension."""
     return constraints.validate_primary_key(warehouse(spark, source_dir))
 
 
 def validate_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose key has no dimension row, per reference."""
     return constraints.validate_foreign_key(warehouse(spark, source_dir))
 
 
 def validate_max_length(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text longer than its declared width, per staging and model column."""
     return constraints.validate_max_length(staging(spark, source_dir),
                                            warehouse(spark, source_dir))
 
 
 def constraint_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations per declared model constraint, as checked before publishing."""
     return constraints.constraint_gate(warehouse(spark, source_dir))
 
 
 # ----------------------------------------------------------- dashboard data
 
 def operations_kpi_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly district KPIs from the district rows of the summary."""
     return reports.operations_kpi_trend(vw_operations_summary(spark, source_dir))
 
 
@@ -313,6 +367,7 @@ def school_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def per_pupil_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total per-pupil spending by district and year."""
     return reports.per_pupil_trend(vw_expenditures(spark, source_dir))
 
 
@@ -338,44 +393,54 @@ def latest_revision_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_staging_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging rows that occur more than once, with their copies."""
     return insights.duplicate_staging_rows(staging(spark, source_dir))
 
 
 def school_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every name an organization code carried, with its years."""
     return insights.school_name_history(staging(spark, source_dir))
 
 
 def district_rollup_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each district's own total beside the sum over its schools."""
     w = warehouse(spark, source_dir)
     return insights.district_rollup_reconciliation(views.vw_enrollment_by_school(w), w)
 
 
 def students_per_teacher(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolled students per teacher FTE per organization and year."""
     w = warehouse(spark, source_dir)
     return insights.students_per_teacher(views.vw_enrollment_by_school(w), views.vw_staffing(w))
 
 
 def chronic_absence_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean chronic absence per student group and year, schools only."""
     return insights.chronic_absence_by_group(vw_attendance(spark, source_dir))
 
 
 def org_code_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes that lost leading zeros, padded back to eight digits."""
     return insights.org_code_repair(staging(spark, source_dir))
 
 
 def approx_schools_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct organizations reporting attendance per year."""
     return insights.approx_schools_per_year(staging(spark, source_dir).attendance)
 
 
 def attendance_rate_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartiles of school attendance rates per year."""
     return insights.attendance_rate_quantiles(vw_attendance(spark, source_dir))
 
 
 def enrollment_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next year's enrollment per organization from its trend."""
     return insights.enrollment_forecast(vw_enrollment_by_school(spark, source_dir))
 
 
 def attendance_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Organization-years whose attendance departs from history and peers."""
     return insights.attendance_anomalies(vw_operations_summary(spark, source_dir))
 
 

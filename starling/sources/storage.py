@@ -21,7 +21,11 @@ from pyspark.sql.utils import AnalysisException
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        path = spark.sparkContext.getCheckpointDir()
+    except Exception:  # a remote (Spark Connect) session has no local context
+        path = None
+    path = path or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
