@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 def conform_first(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per non-NULL ``key``: the whole row that sorts first by ``order``.
 
-    Sorting is ascending, byte order, NULL first, field by field.  This is a
-    ``min`` over a struct, so it aggregates partially on the map side: a key
-    that holds a large share of all rows collapses to one candidate per task
-    before anything is shuffled, unlike a ``row_number`` window, which would
-    send every row of that key to a single task.
+    Sorting is ascending, byte order, NULL first, field by field.  Repeated
+    rows collapse first in a hash aggregation that runs partially on the map
+    side, so a key holding a large share of all rows is reduced to its few
+    distinct variants per task before anything is shuffled; the least
+    variant per key is then a ``min`` over a struct of those few rows.
     """
-    best = F.min(F.struct(*[F.col(c) for c in order])).alias("_best")
-    return (df.where(F.col(key).isNotNull())
-            .groupBy(key).agg(best)
+    variants = (df.where(F.col(key).isNotNull())
+                .groupBy(key, *order).agg(F.count(F.lit(1)).alias("_rows")))
+    # The row count rides along as the last field: it can only break ties
+    # between identical variants, and it keeps the optimizer from discarding
+    # the pre-aggregation beneath a duplicate-insensitive ``min``.
+    best = F.min(F.struct(*[F.col(c) for c in order], F.col("_rows"))).alias("_best")
+    return (variants.groupBy(key).agg(best)
             .select(key, *[F.col(f"_best.{c}").alias(c) for c in order]))
 
 
@@ -45,8 +49,8 @@ def surrogate_key(df: DataFrame, natural_key: Sequence[str], key_name: str,
     order = [F.col(c).asc_nulls_first() for c in natural_key]
     numbered = keyed.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    # Bucket sizes come from the numbered rows themselves, so the input is
-    # computed and shuffled once and both branches share that exchange.
+    # Bucket sizes come from the numbered rows themselves; number a stored
+    # or checkpointed input so the two branches do not recompute it.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (numbered.groupBy("_bucket").agg(F.max("_rn").alias("_n"))
                .select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))

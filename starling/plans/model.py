@@ -50,7 +50,7 @@ TOTAL_EXPENDITURES = "Total Expenditures"
 
 # Version of the stored model: change it whenever the stored layout or a
 # rule of the model changes, so builds made under the old rules are not reused.
-MODEL_VERSION = "m2"
+MODEL_VERSION = "m3"
 
 DIMENSIONS = ("dim.school", "dim.date", "dim.grade", "dim.student_group", "dim.jobclass")
 FACTS = ("fact.enrollment", "fact.attendance", "fact.staffing", "fact.expenditures")
@@ -139,7 +139,13 @@ MODEL_WIDTHS = {
 
 # ---------------------------------------------------------------- dimensions
 
-def dim_date(staging: Staging) -> DataFrame:
+def key_dimension(rows: DataFrame, table: str) -> DataFrame:
+    """Number a deduplicated dimension 1..n on its surrogate key column."""
+    key, natural = DIMENSION_KEYS[table]
+    return surrogate_key(rows, list(natural), key)
+
+
+def school_years(staging: Staging) -> DataFrame:
     """Every school year that casts from any staging table, with its label.
 
     Years are cast first and deduplicated after, so ``'2019'`` and
@@ -149,15 +155,19 @@ def dim_date(staging: Staging) -> DataFrame:
     for _, df in staging.items():
         y = df.select(parse_year("SY").alias("school_year")).where(F.col("school_year").isNotNull())
         years = y if years is None else years.unionByName(y)
-    years = years.distinct().select("school_year",
-                                    school_year_label("school_year").alias("sy_label"))
-    return surrogate_key(years, ["school_year"], "date_key")
+    return years.distinct().select("school_year",
+                                   school_year_label("school_year").alias("sy_label"))
+
+
+def dim_date(staging: Staging) -> DataFrame:
+    """The school-year dimension: ``school_years`` keyed 1..n as ``date_key``."""
+    return key_dimension(school_years(staging), "dim.date")
 
 
 ORG_COLUMNS = ["ORG_CODE", "ORG_NAME", "ORG_TYPE", "DIST_CODE", "DIST_NAME"]
 
 
-def dim_school(staging: Staging) -> DataFrame:
+def organizations(staging: Staging) -> DataFrame:
     """One row per non-NULL organization code in enrollment, attendance or staffing.
 
     The whole source row with the smallest name (byte order, NULL first)
@@ -169,10 +179,14 @@ def dim_school(staging: Staging) -> DataFrame:
             .unionByName(staging.attendance.select(*ORG_COLUMNS))
             .unionByName(staging.staffing.select(*ORG_COLUMNS)))
     best = conform_first(orgs, "ORG_CODE", ["ORG_NAME", "ORG_TYPE", "DIST_CODE", "DIST_NAME"])
-    named = best.select(F.col("ORG_CODE").alias("org_code"), F.col("ORG_NAME").alias("org_name"),
-                        F.col("ORG_TYPE").alias("org_type"), F.col("DIST_CODE").alias("dist_code"),
-                        F.col("DIST_NAME").alias("dist_name"))
-    return surrogate_key(named, ["org_code"], "school_key")
+    return best.select(F.col("ORG_CODE").alias("org_code"), F.col("ORG_NAME").alias("org_name"),
+                       F.col("ORG_TYPE").alias("org_type"), F.col("DIST_CODE").alias("dist_code"),
+                       F.col("DIST_NAME").alias("dist_name"))
+
+
+def dim_school(staging: Staging) -> DataFrame:
+    """The organization dimension: ``organizations`` keyed 1..n as ``school_key``."""
+    return key_dimension(organizations(staging), "dim.school")
 
 
 def dim_grade(spark: SparkSession) -> DataFrame:
@@ -182,24 +196,32 @@ def dim_grade(spark: SparkSession) -> DataFrame:
         rows, "grade_key int, grade_code string, grade_order int, grade_label string")
 
 
-def dim_student_group(staging: Staging) -> DataFrame:
+def student_groups(staging: Staging) -> DataFrame:
     """Distinct non-NULL student groups, flagging the all-students total."""
-    groups = (staging.attendance.select(F.col("STU_GRP").alias("student_group"))
-              .where(F.col("student_group").isNotNull()).distinct()
-              .select("student_group",
-                      rollup_flag({"student_group": ALL_STUDENTS}).alias("is_all_students")))
-    return surrogate_key(groups, ["student_group"], "student_group_key")
+    return (staging.attendance.select(F.col("STU_GRP").alias("student_group"))
+            .where(F.col("student_group").isNotNull()).distinct()
+            .select("student_group",
+                    rollup_flag({"student_group": ALL_STUDENTS}).alias("is_all_students")))
 
 
-def dim_jobclass(staging: Staging) -> DataFrame:
+def dim_student_group(staging: Staging) -> DataFrame:
+    """The student group dimension, keyed 1..n as ``student_group_key``."""
+    return key_dimension(student_groups(staging), "dim.student_group")
+
+
+def job_classes(staging: Staging) -> DataFrame:
     """Distinct (category, class) pairs with both parts present; flags (All, All)."""
-    pairs = (staging.staffing.select(F.col("JOBCLASS_CAT").alias("jobclass_cat"),
-                                     F.col("JOBCLASS").alias("jobclass"))
-             .where(F.col("jobclass_cat").isNotNull() & F.col("jobclass").isNotNull())
-             .distinct()
-             .select("jobclass_cat", "jobclass",
-                     rollup_flag({"jobclass_cat": ALL_JOBS, "jobclass": ALL_JOBS}).alias("is_all")))
-    return surrogate_key(pairs, ["jobclass_cat", "jobclass"], "jobclass_key")
+    return (staging.staffing.select(F.col("JOBCLASS_CAT").alias("jobclass_cat"),
+                                    F.col("JOBCLASS").alias("jobclass"))
+            .where(F.col("jobclass_cat").isNotNull() & F.col("jobclass").isNotNull())
+            .distinct()
+            .select("jobclass_cat", "jobclass",
+                    rollup_flag({"jobclass_cat": ALL_JOBS, "jobclass": ALL_JOBS}).alias("is_all")))
+
+
+def dim_jobclass(staging: Staging) -> DataFrame:
+    """The job class dimension, keyed 1..n as ``jobclass_key``."""
+    return key_dimension(job_classes(staging), "dim.jobclass")
 
 
 # --------------------------------------------------------------------- facts
@@ -353,6 +375,15 @@ def read_model_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df.select(*[c for c, _ in TABLE_COLUMNS[name]])
 
 
+# Builders of each dimension's rows before numbering.
+DIMENSION_ROWS = {
+    "dim.school": organizations,
+    "dim.date": school_years,
+    "dim.student_group": student_groups,
+    "dim.jobclass": job_classes,
+}
+
+
 def derive_dimensions(spark: SparkSession, staging: Staging) -> Dimensions:
     return Dimensions(school=dim_school(staging), date=dim_date(staging), grade=dim_grade(spark),
                       student_group=dim_student_group(staging), jobclass=dim_jobclass(staging))

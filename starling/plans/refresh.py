@@ -15,10 +15,13 @@ from starling.operators.profile import lines_per_file, row_counts
 from starling.operators.star import conform_first, surrogate_key
 from starling.plans import constraints, quality
 from starling.plans.model import (
+    DIMENSION_KEYS,
+    DIMENSION_ROWS,
     DIMENSIONS,
     FACT_PARTITION,
     FACTS,
     ORG_COLUMNS,
+    TABLE_COLUMNS,
     TABLE_SCHEMAS,
     Dimensions,
     Warehouse,
@@ -28,6 +31,7 @@ from starling.plans.model import (
     dim_jobclass as _dim_jobclass,
     dim_student_group as _dim_student_group,
     fact_expenditures,
+    key_dimension,
     read_model_table,
 )
 from starling.plans.quality import QUALITY_VIEWS
@@ -63,13 +67,19 @@ def _broadcastable(counts: dict[str, int]) -> frozenset:
 def write_build(spark: SparkSession, st: Staging, build: str) -> Warehouse:
     """Write the five dimensions, then the four facts keyed against them.
 
-    Facts read the dimensions back from storage, so every fact shares one
-    numbering, and each dimension's measured size decides whether it is
-    broadcast; a larger one is joined by shuffle instead.
+    Each dimension's rows are first stored unnumbered in the build's work
+    area and numbered from there, so numbering reads a small stored table
+    instead of deriving it from staging twice.  Facts read the dimensions
+    back from storage, so every fact shares one numbering, and each
+    dimension's measured size decides whether it is broadcast; a larger one
+    is joined by shuffle instead.
     """
-    dims = derive_dimensions(spark, st)
-    write_tables({f"{build}/{name}": df for name, df in zip(
-        DIMENSIONS, [dims.school, dims.date, dims.grade, dims.student_group, dims.jobclass])})
+    work = f"{build}/_work"
+    write_tables({f"{work}/{name}": rows(st) for name, rows in DIMENSION_ROWS.items()})
+    keyed = {name: key_dimension(_read_unkeyed(spark, work, name), name)
+             for name in DIMENSION_ROWS}
+    keyed["dim.grade"] = dim_grade(spark)
+    write_tables({f"{build}/{name}": keyed[name] for name in DIMENSIONS})
     loaded = {name: read_model_table(spark, build, name) for name in DIMENSIONS}
     sizes = {r["obj"]: r["rows"] for r in _counts(spark, list(loaded.items())).collect()}
     stored = Dimensions(loaded["dim.school"], loaded["dim.date"], loaded["dim.grade"],
@@ -81,6 +91,13 @@ def write_build(spark: SparkSession, st: Staging, build: str) -> Warehouse:
     return Warehouse.load(spark, build)
 
 
+def _read_unkeyed(spark: SparkSession, work: str, name: str) -> DataFrame:
+    key = DIMENSION_KEYS[name][0]
+    cols = [(c, t) for c, t in TABLE_COLUMNS[name] if c != key]
+    schema = ", ".join(f"{c} {t}" for c, t in cols)
+    return spark.read.schema(schema).parquet(f"{work}/{name}").select(*[c for c, _ in cols])
+
+
 def gate(spark: SparkSession, w: Warehouse) -> DataFrame:
     """Check a build's constraints; return its (obj, rows) when all pass.
 
