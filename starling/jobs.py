@@ -439,6 +439,11 @@ def enrollment_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.enrollment_forecast(vw_enrollment_by_school(spark, source_dir))
 
 
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast error per organization when its last year is held out and predicted."""
+    return insights.forecast_backtest(vw_enrollment_by_school(spark, source_dir))
+
+
 def attendance_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Organization-years whose attendance departs from history and peers."""
     return insights.attendance_anomalies(vw_operations_summary(spark, source_dir))
@@ -482,6 +487,21 @@ def export_views(spark: SparkSession, source_dir: str) -> DataFrame:
                                 f"{root}/exports")
 
 
+def view_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the latest delivery of extract files changed in each of the ten views.
+
+    Builds the model from the staged rows of earlier files, stores a snapshot
+    of its views and one of the current build's views, and compares the two.
+    """
+    st = staging(spark, source_dir)
+    earlier = refresh.before_latest_delivery(read_extract_files(spark, source_dir), st)
+    run = f"{warehouse_root(spark, source_dir)}/snapshots/{new_run_id()}"
+    previous = refresh.write_build(spark, earlier, f"{run}/previous_build")
+    before = refresh.snapshot_views(spark, earlier, previous, f"{run}/before")
+    after = refresh.snapshot_views(spark, st, warehouse(spark, source_dir), f"{run}/after")
+    return refresh.view_snapshot_diff(before, after)
+
+
 def data_quality_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recompute and store the quality datasets of the current build."""
     return refresh.data_quality_refresh(spark, staging(spark, source_dir),

@@ -23,18 +23,32 @@ def linear_trend(df: DataFrame, group: Sequence[str], x: str, y: str,
     at one ``x``, the slope is 0 and the line is flat through the mean.
     ``x_origin`` shifts ``x`` before summing to keep the sums small.
     """
+    slope, intercept = _line(x_origin)
+    return linear_trend_sums(df, group, x, y, x_origin).select(
+        *group, "n", slope.alias("slope"), intercept.alias("intercept"), "last_x", "last_y")
+
+
+def linear_trend_sums(df: DataFrame, group: Sequence[str], x: str, y: str,
+                      x_origin: float = 0.0) -> DataFrame:
+    """Per group: ``n`` and the sums ``_sx``, ``_sy``, ``_sxx``, ``_sxy`` of the
+    points with both values (``x`` shifted by ``x_origin``), plus the last point."""
     xs = F.col(x).cast("double") - F.lit(x_origin)
     ys = F.col(y).cast("double")
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
     xv = F.when(both, xs)
     yv = F.when(both, ys)
-    agg = df.groupBy(*group).agg(
+    return df.groupBy(*group).agg(
         F.count(xv).alias("n"),
         F.sum(xv).alias("_sx"), F.sum(yv).alias("_sy"),
         F.sum(xv * xv).alias("_sxx"), F.sum(xv * yv).alias("_sxy"),
         F.max_by(F.col(y), F.when(both, F.col(x))).alias("last_y"),
         F.max(F.when(both, F.col(x))).alias("last_x"),
     )
+
+
+def _line(x_origin: float) -> tuple[Column, Column]:
+    """Slope and intercept (at unshifted ``x = 0``) from the columns of
+    :func:`linear_trend_sums`; flat through the mean when ``x`` does not vary."""
     n = F.col("n").cast("double")
     den = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
     slope = F.when((F.col("n") > 1) & (F.abs(den) > F.lit(1e-12)),
@@ -42,9 +56,7 @@ def linear_trend(df: DataFrame, group: Sequence[str], x: str, y: str,
                    ).otherwise(F.lit(0.0))
     mean_x = F.try_divide(F.col("_sx"), n)
     mean_y = F.try_divide(F.col("_sy"), n)
-    return agg.select(*group, "n", slope.alias("slope"),
-                      (mean_y - slope * mean_x - slope * F.lit(x_origin)).alias("intercept"),
-                      "last_x", "last_y")
+    return slope, mean_y - slope * mean_x - slope * F.lit(x_origin)
 
 
 def moments(value: Column, prefix: str) -> list[Column]:
@@ -68,3 +80,32 @@ def leave_one_out_z(value: Column, n: Column, s: Column, ss: Column,
     var = F.try_divide((ss - v * v) - m * mean * mean, m - F.lit(1.0))
     sd = F.sqrt(F.greatest(var, F.lit(0.0)))
     return F.when((m >= F.lit(min_n)) & (sd > F.lit(1e-9)), F.try_divide(v - mean, sd))
+
+
+def trend_without_last(df: DataFrame, group: Sequence[str], x: str, y: str,
+                       x_origin: float = 0.0) -> DataFrame:
+    """Least-squares line per group fitted without the group's last point.
+
+    The last point (greatest ``x``) is held out: the returned ``slope`` and
+    ``intercept`` come from the other points, ``n`` counts those points, and
+    ``held_x`` and ``held_y`` give the held-out point so a caller can score
+    a projection against it, and ``mean_y`` is the mean of the other points.  One aggregation suffices: the held-out point's
+    terms are subtracted from the group's sums.  Each group is expected to
+    hold one point per ``x``.  With one remaining point the line is flat
+    through it; with none, ``slope`` and ``intercept`` are NULL.
+    """
+    full = linear_trend_sums(df, group, x, y, x_origin)
+    lx = F.col("last_x").cast("double") - F.lit(x_origin)
+    ly = F.col("last_y").cast("double")
+    rest = full.select(
+        *group, (F.col("n") - F.lit(1)).alias("n"),
+        (F.col("_sx") - lx).alias("_sx"), (F.col("_sy") - ly).alias("_sy"),
+        (F.col("_sxx") - lx * lx).alias("_sxx"), (F.col("_sxy") - lx * ly).alias("_sxy"),
+        F.col("last_x").alias("held_x"), F.col("last_y").alias("held_y"))
+    slope, intercept = _line(x_origin)
+    fitted = F.col("n") > F.lit(0)
+    return rest.where(F.col("n") >= F.lit(0)).select(
+        *group, "n", F.when(fitted, slope).alias("slope"),
+        F.when(fitted, intercept).alias("intercept"),
+        F.when(fitted, F.col("_sy") / F.col("n").cast("double")).alias("mean_y"),
+        "held_x", "held_y")

@@ -8,9 +8,10 @@ interrupted refresh never replaces a good one and rerunning is safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.operators.diff import snapshot_diff
 from starling.operators.profile import lines_per_file, row_counts
 from starling.operators.star import conform_first, surrogate_key
 from starling.plans import constraints, quality
@@ -151,6 +152,50 @@ def view_frames(spark: SparkSession, st: Staging, w: Warehouse) -> dict[str, Dat
 VIEW_NAMES = tuple(REPORTING_VIEWS) + QUALITY_VIEWS
 
 
+# Natural key of each view's rows, for telling changed rows from added ones.
+VIEW_KEYS = {
+    "vw_enrollment": ("school_year", "org_code", "grade_code"),
+    "vw_enrollment_by_school": ("school_year", "org_code"),
+    "vw_attendance": ("school_year", "org_code", "student_group", "attend_period"),
+    "vw_staffing": ("school_year", "org_code", "jobclass_cat", "jobclass"),
+    "vw_expenditures": ("school_year", "district_name", "category", "subcategory", "value_type"),
+    "vw_operations_summary": ("school_year", "org_code"),
+    "vw_dq_rowcounts": ("subject",),
+    "vw_dq_coverage": ("subject",),
+    "vw_dq_checks": ("check_name",),
+    "vw_dq_flagged": ("issue", "school_name", "school_year"),
+}
+
+
+def view_snapshot_diff(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """(view_name, before_rows, after_rows, added_rows, removed_rows, changed_keys).
+
+    Compares two snapshots of the ten views, view by view, with
+    :func:`starling.operators.diff.snapshot_diff` over each view's natural key.
+    Pass stored snapshots (see :func:`snapshot_views`): each comparison then
+    starts from a scan instead of replanning a build.
+    """
+    parts = [snapshot_diff(before[n], after[n], VIEW_KEYS[n])
+             .select(F.lit(n).alias("view_name"), "*") for n in VIEW_NAMES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def before_latest_delivery(files: DataFrame, st: Staging) -> Staging:
+    """Staging as it stood before the latest delivery of extract files.
+
+    Rows of every file that arrived at the latest arrival time are left out,
+    so the views over this staging are the ones exported before that delivery.
+    """
+    times = arrivals(files, st)
+    latest = times.agg(F.max("arrived_at")).scalar()
+    earlier = times.where(F.col("arrived_at") < latest).select(F.col("file_name").alias("_f"))
+    return Staging(**{s: df.join(earlier, df["SOURCE_FILE"] == earlier["_f"], "left_semi")
+                      for s, df in st.items()})
+
+
 def publish_views(spark: SparkSession, st: Staging, w: Warehouse) -> DataFrame:
     """Create or replace the ten named views over one build; return (view_name, rows)."""
     frames = view_frames(spark, st, w)
@@ -159,15 +204,21 @@ def publish_views(spark: SparkSession, st: Staging, w: Warehouse) -> DataFrame:
     return row_counts(spark, [(n, spark.table(n)) for n in VIEW_NAMES], "view_name", "rows")
 
 
+def snapshot_views(spark: SparkSession, st: Staging, w: Warehouse,
+                   target: str) -> dict[str, DataFrame]:
+    """Write each view of a build to ``target/<view_name>``; return them read back."""
+    frames = view_frames(spark, st, w)
+    write_tables({f"{target}/{name}": frames[name] for name in VIEW_NAMES})
+    return {name: spark.read.parquet(f"{target}/{name}") for name in VIEW_NAMES}
+
+
 def export_views(spark: SparkSession, st: Staging, w: Warehouse, target: str) -> DataFrame:
     """Snapshot each view of a build into ``target/<view_name>``, replacing it whole.
 
     Returns (view_name, rows) as read back from the snapshots.
     """
-    frames = view_frames(spark, st, w)
-    write_tables({f"{target}/{name}": frames[name] for name in VIEW_NAMES})
-    return row_counts(spark, [(n, spark.read.parquet(f"{target}/{n}")) for n in VIEW_NAMES],
-                      "view_name", "rows")
+    snapshots = snapshot_views(spark, st, w, target)
+    return row_counts(spark, [(n, snapshots[n]) for n in VIEW_NAMES], "view_name", "rows")
 
 
 def data_quality_refresh(spark: SparkSession, st: Staging, build: str) -> DataFrame:
@@ -296,12 +347,11 @@ def incremental_refresh(spark: SparkSession, st: Staging, files: DataFrame, root
                else spark.createDataFrame([], "file_name string, batch int"))
     done = applied.agg(F.coalesce(F.max("batch"), F.lit(0)).alias("b")).first()["b"]
     pending = arrivals(files, st).join(applied, "file_name", "left_anti")
-    # One row per pending file (the file log, not the data), split into steps
-    # in arrival order.  The plan is written down before any step runs, so
-    # appending to the log cannot reshuffle the steps still to come.
-    order = Window.orderBy("arrived_at", "file_name")
+    # One row per pending file, split into steps in arrival order.  The plan
+    # is written down before any step runs, so appending to the log cannot
+    # reshuffle the steps still to come.
     plan_path = f"{root}/plans/{new_run_id()}"
-    write_table(pending.withColumn("step", F.ntile(batches).over(order)), plan_path)
+    write_table(split_by_arrival(pending, batches), plan_path)
     plan = spark.read.parquet(plan_path)
     steps = [r["step"] for r in plan.select("step").distinct().orderBy("step").collect()]
     for step in steps:
@@ -314,8 +364,30 @@ def incremental_refresh(spark: SparkSession, st: Staging, files: DataFrame, root
     return _counts(spark, load_incremental(spark, root).tables())
 
 
+def split_by_arrival(pending: DataFrame, batches: int) -> DataFrame:
+    """Add ``step`` (1..``batches``): consecutive runs of files by arrival time.
+
+    Step boundaries are approximate quantiles of the arrival time, found by a
+    distributed aggregation, so the file log is never sorted in one task.
+    Files that arrived at the same time always share a step; a step may be
+    empty, and then it is simply absent.
+    """
+    # Arrival times may carry no time zone; the session zone orders them the
+    # same way (times in a clock-change gap can tie, and then share a step).
+    micros = F.unix_micros(F.col("arrived_at").cast("timestamp"))
+    probs = [i / batches for i in range(1, batches)]
+    cuts = (pending.select(micros.cast("double").alias("_t")).approxQuantile("_t", probs, 1e-4)
+            if probs else [])
+    step = F.lit(1)
+    for cut in sorted(set(cuts)):
+        step = step + F.when(micros.cast("double") > F.lit(cut), 1).otherwise(0)
+    return pending.withColumn("step", step.cast("int"))
+
+
 def _take(st: Staging, file_list: DataFrame) -> Staging:
-    names = F.broadcast(file_list.select(F.col("file_name").alias("_f")))  # the file log only
+    # A plain semi join: adaptive execution broadcasts the file list when its
+    # measured size is small and shuffles it otherwise.
+    names = file_list.select(F.col("file_name").alias("_f"))
     return Staging(**{s: df.join(names, df["SOURCE_FILE"] == names["_f"], "left_semi")
                       for s, df in st.items()})
 

@@ -14,7 +14,8 @@ from tests.sqlcompare import compare, duck
 
 UNSTATED = ["dim_date", "dim_school", "dim_grade", "dim_student_group", "dim_jobclass",
             "preview_staging", "staging_profile", "approx_schools_per_year",
-            "attendance_rate_quantiles", "enrollment_forecast", "attendance_anomalies"]
+            "attendance_rate_quantiles", "enrollment_forecast", "forecast_backtest",
+            "attendance_anomalies", "view_snapshot_diff"]
 
 
 @pytest.fixture(scope="module")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starling.operators.dedup import latest_rows, repeated_rows
+from starling.operators.diff import snapshot_diff
 from starling.operators.quality import (
     DistinctRule,
     ReferenceRule,
@@ -15,7 +16,7 @@ from starling.operators.quality import (
     table_constraints,
 )
 from starling.operators.star import conform_first, surrogate_key, unpivot_columns
-from starling.operators.stats import leave_one_out_z, linear_trend, moments
+from starling.operators.stats import leave_one_out_z, linear_trend, moments, trend_without_last
 
 
 @pytest.mark.parametrize("buckets", [1, 3, 8, 64])
@@ -111,6 +112,32 @@ def test_linear_trend_matches_least_squares(spark):
     assert got["g9"].n == 0
 
 
+def test_trend_without_last_matches_a_refit(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for g in range(6):
+        xs = sorted(rng.choice(np.arange(2007, 2027), size=g + 1, replace=False))
+        rows += [(f"g{g}", int(x), int(rng.integers(0, 3000))) for x in xs]
+    rows += [("g2", 2030, None), ("g9", None, 5)]
+    df = spark.createDataFrame(rows, "g string, x int, y int").repartition(3)
+    got = {r.g: r for r in trend_without_last(df, ["g"], "x", "y", x_origin=2000.0).collect()}
+    assert "g9" not in got
+    for g in range(6):
+        pts = sorted((x, y) for k, x, y in rows if k == f"g{g}" and x is not None and y is not None)
+        held, rest = pts[-1], pts[:-1]
+        r = got[f"g{g}"]
+        assert (r.n, r.held_x, r.held_y) == (len(rest), held[0], held[1])
+        if not rest:
+            assert r.slope is None and r.intercept is None and r.mean_y is None
+            continue
+        xs = np.array([p[0] for p in rest], float)
+        ys = np.array([p[1] for p in rest], float)
+        slope, icept = np.polyfit(xs, ys, 1) if len(rest) > 1 else (0.0, ys[0])
+        assert r.slope == pytest.approx(slope, abs=1e-6)
+        assert r.intercept == pytest.approx(icept, rel=1e-9, abs=1e-5)
+        assert r.mean_y == pytest.approx(ys.mean())
+
+
 def test_leave_one_out_z_matches_numpy(spark):
     vals = [1.0, 2.0, 4.0, 8.0, 3.0, None]
     df = spark.createDataFrame([("a", v) for v in vals], "g string, v double")
@@ -148,3 +175,43 @@ def test_table_constraints_see_corruption(spark):
     fcheck = {r.constraint_name: r.violations for r in table_constraints(
         fact, "fact", ["key"], references=[("key", dim, "key")]).collect()}
     assert fcheck == {"not_null(key)": 1, "foreign_key(key)": 2}
+
+
+def _diff_by_hand(before, after, key_len):
+    from collections import Counter
+    b, a = Counter(before), Counter(after)
+    gained, lost = Counter(), Counter()
+    for row in set(b) | set(a):
+        gained[row[:key_len]] += max(a[row] - b[row], 0)
+        lost[row[:key_len]] += max(b[row] - a[row], 0)
+    changed = {k for k in gained if gained[k] > 0 and lost[k] > 0}
+    return (len(before), len(after),
+            sum(v for k, v in gained.items() if k not in changed),
+            sum(v for k, v in lost.items() if k not in changed), len(changed))
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_snapshot_diff_matches_counting_by_hand(spark, seed):
+    rng = np.random.default_rng(seed)
+    keys = ["a", "b", None, "c ", "C"]
+    vals = [1.5, 2.0, None]
+
+    def rows(n):
+        return [(keys[rng.integers(len(keys))], int(rng.integers(2)),
+                 vals[rng.integers(len(vals))]) for _ in range(n)]
+
+    before = rows(40)
+    after = before[:25] + rows(20) + before[:3]
+    schema = "k string, j int, v double"
+    got = snapshot_diff(spark.createDataFrame(before, schema).repartition(3),
+                        spark.createDataFrame(after, schema), ["k", "j"]).first()
+    assert tuple(got) == _diff_by_hand(before, after, 2)
+
+
+def test_snapshot_diff_of_equal_and_empty_snapshots(spark):
+    rows = [("a", 1, 1.0), ("a", 1, 1.0), (None, None, None)]
+    df = spark.createDataFrame(rows, "k string, j int, v double")
+    assert tuple(snapshot_diff(df, df, ["k", "j"]).first()) == (3, 3, 0, 0, 0)
+    empty = df.limit(0)
+    assert tuple(snapshot_diff(empty, df, ["k", "j"]).first()) == (0, 3, 3, 0, 0)
+    assert tuple(snapshot_diff(empty, empty, ["k"]).first()) == (0, 0, 0, 0, 0)

@@ -37,7 +37,7 @@ def test_fact_loads_do_not_shuffle(stored, fact):
 
 
 @pytest.mark.parametrize("name", ["vw_operations_summary", "vw_dq_checks", "constraint_gate",
-                                  "attendance_anomalies", "enrollment_forecast",
+                                  "attendance_anomalies", "enrollment_forecast", "forecast_backtest",
                                   "latest_revision_staging", "staging_profile",
                                   "org_code_repair", "chronic_absence_by_group"])
 def test_no_python_in_plans(spark, sf001, name):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from starling import jobs
@@ -75,3 +76,36 @@ def test_forecast_extends_a_straight_history(spark, sf001):
     assert out.count() == by_school.select("org_code").distinct().count()
     assert out.where(F.col("forecast_year") != F.col("last_year") + 1).count() == 0
     assert out.where(F.col("forecast_enrolled") < 0).count() == 0
+
+
+def test_backtest_refits_each_history_without_its_last_year(spark, sf001):
+    out = {r.org_code: r for r in jobs.forecast_backtest(spark, sf001).collect()}
+    hist = {}
+    for r in jobs.vw_enrollment_by_school(spark, sf001).collect():
+        if r.school_year is not None and r.total_enrolled is not None:
+            hist.setdefault(r.org_code, []).append((r.school_year, r.total_enrolled))
+    assert out.keys() == {k for k, pts in hist.items() if len(pts) > 1}
+    for code, pts in hist.items():
+        if len(pts) < 2:
+            continue
+        pts.sort()
+        (hx, hy), rest = pts[-1], pts[:-1]
+        xs = np.array([p[0] for p in rest], float)
+        ys = np.array([p[1] for p in rest], float)
+        slope, icept = np.polyfit(xs, ys, 1) if len(rest) > 1 else (0.0, ys[0])
+        want = max(slope * hx + icept, 0.0)
+        r = out[code]
+        assert (r.holdout_year, r.actual_enrolled, r.n_history) == (hx, hy, len(rest))
+        assert abs(r.forecast_enrolled - want) <= 0.5 + 1e-6
+        assert abs(r.baseline_enrolled - ys.mean()) <= 0.5 + 1e-6
+        assert r.abs_error == abs(r.forecast_enrolled - hy)
+
+
+def test_snapshot_diff_counts_the_current_views(spark, sf001):
+    out = {r.view_name: r for r in jobs.view_snapshot_diff(spark, sf001).collect()}
+    assert len(out) == 10
+    for name in ("vw_enrollment", "vw_attendance", "vw_operations_summary", "vw_dq_checks"):
+        assert out[name].after_rows == getattr(jobs, name)(spark, sf001).count()
+    assert out["vw_dq_checks"].before_rows == out["vw_dq_checks"].after_rows == 7
+    for r in out.values():
+        assert r.after_rows - r.before_rows == r.added_rows - r.removed_rows or r.changed_keys > 0

@@ -169,3 +169,23 @@ def test_csv_extracts_stay_verbatim(spark, tmp_path):
     with pytest.raises(Exception):
         read_staging_csv(spark, str(d), "expenditures").write.format("noop").mode(
             "overwrite").save()
+
+
+@pytest.mark.parametrize("batches", [1, 2, 3, 7])
+def test_split_by_arrival_keeps_arrival_order(spark, batches):
+    base = dt.datetime(2020, 1, 1)
+    times = [base + dt.timedelta(days=d) for d in [0, 0, 1, 5, 5, 5, 9, 30, 31, 31, 400]]
+    pending = spark.createDataFrame([(f"f{i}", t) for i, t in enumerate(times)],
+                                    "file_name string, arrived_at timestamp").repartition(3)
+    rows = refresh.split_by_arrival(pending, batches).collect()
+    assert sorted(r.file_name for r in rows) == sorted(f"f{i}" for i in range(len(times)))
+    steps = {r.step for r in rows}
+    assert steps <= set(range(1, batches + 1))
+    same_time = {}
+    for r in rows:
+        same_time.setdefault(r.arrived_at, set()).add(r.step)
+    assert all(len(s) == 1 for s in same_time.values())
+    spans = {s: [r.arrived_at for r in rows if r.step == s] for s in steps}
+    order = sorted(steps)
+    for a, b in zip(order, order[1:]):
+        assert max(spans[a]) < min(spans[b])
