@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,38 @@ def unmatched_count(df: DataFrame, column: str, dim: DataFrame, dim_column: str,
             .agg(F.count(F.lit(1)).cast("long").alias(alias)))
 
 
+def tally_facts(spark: SparkSession,
+                parts: Sequence[tuple[str, DataFrame, Sequence[tuple[Column, Column, Column]]]],
+                always: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """(section, src, item, value, n): how often each fact occurs, reading each table once.
+
+    Each part names a source, its DataFrame and the facts every row yields,
+    as ``(section, item, value)`` columns.  A fact whose section is NULL is
+    not yielded, so a condition can be written into the section.  The facts
+    of all tables are counted in one aggregation that combines them on the
+    map side, so however many facts are asked for, each table is scanned
+    once and only distinct facts are shuffled.  ``always`` lists
+    ``(section, src)`` facts (item and value NULL) reported even when no row
+    yields them, with ``n`` 0.
+    """
+    out = None
+    for src, df, facts in parts:
+        structs = [F.struct(section.cast("string").alias("section"),
+                            item.cast("string").alias("item"),
+                            value.cast("string").alias("value"))
+                   for section, item, value in facts]
+        rows = (df.select(F.lit(src).alias("src"), F.inline(F.array(*structs)))
+                .where(F.col("section").isNotNull()).withColumn("_w", F.lit(1)))
+        out = rows if out is None else out.unionByName(rows)
+    if always:
+        seeds = spark.createDataFrame([(sec, src, None, None, 0) for sec, src in always],
+                                      "section string, src string, item string, value string, "
+                                      "_w int")
+        out = out.unionByName(seeds)
+    return out.groupBy("section", "src", "item", "value").agg(
+        F.sum("_w").cast("long").alias("n"))
+
+
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """Any ``n`` rows, for a visual check; reads only as much as it needs."""
     return df.limit(n)

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starling.functions.cleaning import uncastable
 from starling.operators.profile import (
     distinct_values,
     preview,
     row_counts,
+    tally_facts,
     uncastable_values,
     unmatched_count,
     value_counts,
@@ -96,42 +98,46 @@ def enrollment_unmatched(st: Staging, w: Warehouse) -> DataFrame:
                            "enrollment_unmatched")
 
 
+# Raw columns profiled for values that fail a cast, per staging table.
+PROFILE_CASTS = {
+    "enrollment": [("TOTAL_CNT", T.IntegerType())],
+    "staffing": [("FTE_TOTAL", T.DecimalType(10, 2))],
+    "attendance": [("ATTEND_RATE", T.DecimalType(10, 2))],
+    "expenditures": [("IND_VALUE", T.DecimalType(18, 2))],
+}
+# Label columns whose distinct values are listed, per staging table.
+PROFILE_DOMAINS = {"attendance": ["STU_GRP"], "staffing": ["JOBCLASS_CAT"]}
+# Staging tables whose raw district codes are listed.
+PROFILE_CODE_LISTS = ("enrollment", "staffing")
+
+
 def staging_profile(spark: SparkSession, st: Staging) -> DataFrame:
     """All post-load checks in one long table: (section, src, item, value).
 
-    Sections: ``row_count``, ``preview``, ``district_code``, ``rows_per_year``,
-    ``uncastable`` (item is the column) and ``domain`` (item is the column).
-    Values are text; NULL raw values stay NULL.
+    Sections: ``row_count``, ``preview``, ``district_code``, ``rows_per_year``
+    (item is the raw year, value the count), ``uncastable`` (item is the
+    column) and ``domain`` (item is the column).  Values are text; NULL raw
+    values stay NULL.  The same results as the separate profiles, but each
+    staging table is read once: every row yields its facts (year, codes,
+    labels, uncastable values, and one row-count fact), and one aggregation
+    counts them all.
     """
-    def part(section, df, src, item, value):
-        return df.select(F.lit(section).alias("section"), src.alias("src"), item.alias("item"),
-                         value.cast("string").alias("value"))
-
-    parts = [
-        part("row_count", staging_row_counts(spark, st), F.col("table_name"),
-             F.lit(None).cast("string"), F.col("row_count")),
-        part("preview", preview_staging(st), F.col("table_name"), F.lit(None).cast("string"),
-             F.col("row")),
-        part("district_code", distinct_district_codes(st), F.col("src"),
-             F.lit("DIST_CODE"), F.col("DIST_CODE")),
-        part("rows_per_year", rows_per_year(st), F.col("src"), F.col("SY"), F.col("n")),
-        part("uncastable", uncastable_total_cnt(st), F.lit("enrollment"), F.lit("TOTAL_CNT"),
-             F.col("TOTAL_CNT")),
-        part("uncastable", uncastable_fte_total(st), F.lit("staffing"), F.lit("FTE_TOTAL"),
-             F.col("FTE_TOTAL")),
-        part("uncastable", uncastable_attend_rate(st), F.lit("attendance"),
-             F.lit("ATTEND_RATE"), F.col("ATTEND_RATE")),
-        part("uncastable", uncastable_ind_value(st), F.lit("expenditures"),
-             F.lit("IND_VALUE"), F.col("IND_VALUE")),
-        part("domain", distinct_values(st.attendance, "STU_GRP", ordered=False),
-             F.lit("attendance"), F.lit("STU_GRP"), F.col("STU_GRP")),
-        part("domain", distinct_values(st.staffing, "JOBCLASS_CAT", ordered=False),
-             F.lit("staffing"), F.lit("JOBCLASS_CAT"), F.col("JOBCLASS_CAT")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-
+    none = F.lit(None).cast("string")
+    parts = []
+    for s, df in st.items():
+        facts = [(F.lit("row_count"), none, none), (F.lit("rows_per_year"), F.col("SY"), none)]
+        if s in PROFILE_CODE_LISTS:
+            facts.append((F.lit("district_code"), F.lit("DIST_CODE"), F.col("DIST_CODE")))
+        for c, dtype in PROFILE_CASTS.get(s, []):
+            facts.append((F.when(uncastable(c, dtype), F.lit("uncastable")), F.lit(c), F.col(c)))
+        for c in PROFILE_DOMAINS.get(s, []):
+            facts.append((F.lit("domain"), F.lit(c), F.col(c)))
+        parts.append((s, df, facts))
+    tally = tally_facts(spark, parts, always=[("row_count", s) for s, _ in st.items()])
+    counted = F.col("section").isin("row_count", "rows_per_year")
+    profile = tally.select("section", "src", "item", F.when(counted, F.col("n").cast("string"))
+                           .otherwise(F.col("value")).alias("value"))
+    previews = preview_staging(st).select(
+        F.lit("preview").alias("section"), F.col("table_name").alias("src"), none.alias("item"),
+        F.col("row").alias("value"))
+    return profile.unionByName(previews)

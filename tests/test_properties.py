@@ -109,3 +109,37 @@ def test_snapshot_diff_counts_the_current_views(spark, sf001):
     assert out["vw_dq_checks"].before_rows == out["vw_dq_checks"].after_rows == 7
     for r in out.values():
         assert r.after_rows - r.before_rows == r.added_rows - r.removed_rows or r.changed_keys > 0
+
+
+def _profile_by_parts(spark, folder):
+    from starling.operators.profile import distinct_values
+    from starling.plans import profiling
+    st = jobs.staging(spark, folder)
+    rows = [("row_count", r.table_name, None, str(r.row_count))
+            for r in profiling.staging_row_counts(spark, st).collect()]
+    rows += [("district_code", r.src, "DIST_CODE", r.DIST_CODE)
+             for r in profiling.distinct_district_codes(st).collect()]
+    rows += [("rows_per_year", r.src, r.SY, str(r.n)) for r in profiling.rows_per_year(st).collect()]
+    for src, fn, col in [("enrollment", profiling.uncastable_total_cnt, "TOTAL_CNT"),
+                         ("staffing", profiling.uncastable_fte_total, "FTE_TOTAL"),
+                         ("attendance", profiling.uncastable_attend_rate, "ATTEND_RATE"),
+                         ("expenditures", profiling.uncastable_ind_value, "IND_VALUE")]:
+        rows += [("uncastable", src, col, r[0]) for r in fn(st).collect()]
+    rows += [("domain", "attendance", "STU_GRP", r[0])
+             for r in distinct_values(st.attendance, "STU_GRP", ordered=False).collect()]
+    rows += [("domain", "staffing", "JOBCLASS_CAT", r[0])
+             for r in distinct_values(st.staffing, "JOBCLASS_CAT", ordered=False).collect()]
+    return rows
+
+
+def test_profile_in_one_pass_equals_the_separate_profiles(spark, sf001, odd):
+    for folder in (sf001, odd):
+        got = [tuple(r) for r in jobs.staging_profile(spark, folder).collect()]
+        previews = [r for r in got if r[0] == "preview"]
+        rest = sorted((r for r in got if r[0] != "preview"), key=repr)
+        assert rest == sorted(_profile_by_parts(spark, folder), key=repr)
+        per_table = {}
+        for r in previews:
+            per_table[r[1]] = per_table.get(r[1], 0) + 1
+        counts = {r[1]: int(r[3]) for r in got if r[0] == "row_count"}
+        assert per_table == {s: min(5, n) for s, n in counts.items() if n > 0}
