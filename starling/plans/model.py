@@ -155,8 +155,13 @@ def school_years(staging: Staging) -> DataFrame:
     for _, df in staging.items():
         y = df.select(parse_year("SY").alias("school_year")).where(F.col("school_year").isNotNull())
         years = y if years is None else years.unionByName(y)
-    return years.distinct().select("school_year",
-                                   school_year_label("school_year").alias("sy_label"))
+    return school_years_from(years)
+
+
+def school_years_from(years: DataFrame) -> DataFrame:
+    """Distinct non-NULL ``school_year`` values with their labels."""
+    return (years.where(F.col("school_year").isNotNull()).distinct()
+            .select("school_year", school_year_label("school_year").alias("sy_label")))
 
 
 def dim_date(staging: Staging) -> DataFrame:
@@ -175,9 +180,13 @@ def organizations(staging: Staging) -> DataFrame:
     name; so a renamed school shows its alphabetically first name.  District
     rollup rows are organizations too.  Spending rows contribute nothing.
     """
-    orgs = (staging.enrollment.select(*ORG_COLUMNS)
-            .unionByName(staging.attendance.select(*ORG_COLUMNS))
-            .unionByName(staging.staffing.select(*ORG_COLUMNS)))
+    return organizations_from(staging.enrollment.select(*ORG_COLUMNS)
+                              .unionByName(staging.attendance.select(*ORG_COLUMNS))
+                              .unionByName(staging.staffing.select(*ORG_COLUMNS)))
+
+
+def organizations_from(orgs: DataFrame) -> DataFrame:
+    """``organizations`` over rows of the raw ``ORG_COLUMNS``, repeats allowed."""
     best = conform_first(orgs, "ORG_CODE", ["ORG_NAME", "ORG_TYPE", "DIST_CODE", "DIST_NAME"])
     return best.select(F.col("ORG_CODE").alias("org_code"), F.col("ORG_NAME").alias("org_name"),
                        F.col("ORG_TYPE").alias("org_type"), F.col("DIST_CODE").alias("dist_code"),
@@ -198,8 +207,12 @@ def dim_grade(spark: SparkSession) -> DataFrame:
 
 def student_groups(staging: Staging) -> DataFrame:
     """Distinct non-NULL student groups, flagging the all-students total."""
-    return (staging.attendance.select(F.col("STU_GRP").alias("student_group"))
-            .where(F.col("student_group").isNotNull()).distinct()
+    return student_groups_from(staging.attendance.select(F.col("STU_GRP").alias("student_group")))
+
+
+def student_groups_from(groups: DataFrame) -> DataFrame:
+    """``student_groups`` over a ``student_group`` column, repeats and NULLs allowed."""
+    return (groups.where(F.col("student_group").isNotNull()).distinct()
             .select("student_group",
                     rollup_flag({"student_group": ALL_STUDENTS}).alias("is_all_students")))
 
@@ -211,9 +224,13 @@ def dim_student_group(staging: Staging) -> DataFrame:
 
 def job_classes(staging: Staging) -> DataFrame:
     """Distinct (category, class) pairs with both parts present; flags (All, All)."""
-    return (staging.staffing.select(F.col("JOBCLASS_CAT").alias("jobclass_cat"),
-                                    F.col("JOBCLASS").alias("jobclass"))
-            .where(F.col("jobclass_cat").isNotNull() & F.col("jobclass").isNotNull())
+    return job_classes_from(staging.staffing.select(F.col("JOBCLASS_CAT").alias("jobclass_cat"),
+                                                    F.col("JOBCLASS").alias("jobclass")))
+
+
+def job_classes_from(jobs: DataFrame) -> DataFrame:
+    """``job_classes`` over ``jobclass_cat`` and ``jobclass`` columns, repeats allowed."""
+    return (jobs.where(F.col("jobclass_cat").isNotNull() & F.col("jobclass").isNotNull())
             .distinct()
             .select("jobclass_cat", "jobclass",
                     rollup_flag({"jobclass_cat": ALL_JOBS, "jobclass": ALL_JOBS}).alias("is_all")))
@@ -383,6 +400,59 @@ DIMENSION_ROWS = {
     "dim.jobclass": job_classes,
 }
 
+_CANDIDATE_FIELDS = ["a", "b", "c", "d", "e"]
+
+
+def dimension_candidates(staging: Staging) -> DataFrame:
+    """(kind, a, b, c, d, e, n): every distinct value the dimensions are built from.
+
+    One scan per staging table: each row yields its organization columns
+    (kind ``org``), its castable school year (``year``), its student group
+    (``group``) and its job class pair (``job``), as far as its table has
+    them, and one aggregation keeps the distinct values with their counts.
+    Store the result and derive the dimensions from it with
+    ``CANDIDATE_DIMENSIONS``: the staging tables are then read once for all
+    dimensions instead of once per dimension.
+    """
+    def fact(kind, cond, *cols):
+        fields = [c.cast("string") for c in cols]
+        fields += [F.lit(None).cast("string")] * (len(_CANDIDATE_FIELDS) - len(fields))
+        return F.struct(F.when(cond, F.lit(kind)).alias("kind"),
+                        *[f.alias(n) for f, n in zip(fields, _CANDIDATE_FIELDS)])
+
+    year = parse_year("SY")
+    out = None
+    for subject, df in staging.items():
+        facts = [fact("year", year.isNotNull(), year)]
+        if subject != "expenditures":
+            facts.append(fact("org", F.col("ORG_CODE").isNotNull(),
+                              *[F.col(c) for c in ORG_COLUMNS]))
+        if subject == "attendance":
+            facts.append(fact("group", F.col("STU_GRP").isNotNull(), F.col("STU_GRP")))
+        if subject == "staffing":
+            facts.append(fact("job", F.col("JOBCLASS_CAT").isNotNull()
+                              & F.col("JOBCLASS").isNotNull(),
+                              F.col("JOBCLASS_CAT"), F.col("JOBCLASS")))
+        rows = df.select(F.inline(F.array(*facts))).where(F.col("kind").isNotNull())
+        out = rows if out is None else out.unionByName(rows)
+    return out.groupBy("kind", *_CANDIDATE_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _of_kind(candidates: DataFrame, kind: str, names: list[str],
+             types: list[str] | None = None) -> DataFrame:
+    types = types or ["string"] * len(names)
+    return candidates.where(F.col("kind") == F.lit(kind)).select(
+        *[F.col(f).cast(t).alias(n) for f, n, t in zip(_CANDIDATE_FIELDS, names, types)])
+
+
+# Each dimension's unkeyed rows from stored ``dimension_candidates``.
+CANDIDATE_DIMENSIONS = {
+    "dim.school": lambda c: organizations_from(_of_kind(c, "org", ORG_COLUMNS)),
+    "dim.date": lambda c: school_years_from(_of_kind(c, "year", ["school_year"], ["int"])),
+    "dim.student_group": lambda c: student_groups_from(_of_kind(c, "group", ["student_group"])),
+    "dim.jobclass": lambda c: job_classes_from(_of_kind(c, "job", ["jobclass_cat", "jobclass"])),
+}
+
 
 def derive_dimensions(spark: SparkSession, staging: Staging) -> Dimensions:
     return Dimensions(school=dim_school(staging), date=dim_date(staging), grade=dim_grade(spark),

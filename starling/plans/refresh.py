@@ -16,8 +16,8 @@ from starling.operators.profile import lines_per_file, row_counts
 from starling.operators.star import conform_first, surrogate_key
 from starling.plans import constraints, quality
 from starling.plans.model import (
+    CANDIDATE_DIMENSIONS,
     DIMENSION_KEYS,
-    DIMENSION_ROWS,
     DIMENSIONS,
     FACT_PARTITION,
     FACTS,
@@ -31,6 +31,7 @@ from starling.plans.model import (
     dim_grade,
     dim_jobclass as _dim_jobclass,
     dim_student_group as _dim_student_group,
+    dimension_candidates,
     fact_expenditures,
     key_dimension,
     read_model_table,
@@ -68,17 +69,22 @@ def _broadcastable(counts: dict[str, int]) -> frozenset:
 def write_build(spark: SparkSession, st: Staging, build: str) -> Warehouse:
     """Write the five dimensions, then the four facts keyed against them.
 
-    Each dimension's rows are first stored unnumbered in the build's work
-    area and numbered from there, so numbering reads a small stored table
-    instead of deriving it from staging twice.  Facts read the dimensions
+    The staging tables are read once for all dimensions: their distinct
+    candidate values are stored first, and each dimension's rows are derived
+    from those, stored unnumbered in the build's work area and numbered from
+    there, so numbering reads a small stored table instead of deriving it
+    from staging twice.  Facts read the dimensions
     back from storage, so every fact shares one numbering, and each
     dimension's measured size decides whether it is broadcast; a larger one
     is joined by shuffle instead.
     """
     work = f"{build}/_work"
-    write_tables({f"{work}/{name}": rows(st) for name, rows in DIMENSION_ROWS.items()})
+    write_table(dimension_candidates(st), f"{work}/candidates")
+    candidates = spark.read.parquet(f"{work}/candidates")
+    write_tables({f"{work}/{name}": rows(candidates)
+                  for name, rows in CANDIDATE_DIMENSIONS.items()})
     keyed = {name: key_dimension(_read_unkeyed(spark, work, name), name)
-             for name in DIMENSION_ROWS}
+             for name in CANDIDATE_DIMENSIONS}
     keyed["dim.grade"] = dim_grade(spark)
     write_tables({f"{build}/{name}": keyed[name] for name in DIMENSIONS})
     loaded = {name: read_model_table(spark, build, name) for name in DIMENSIONS}
