@@ -57,3 +57,10 @@ def test_year_filter_prunes_fact_partitions(spark, sf001):
     w = jobs.warehouse(spark, sf001)
     plan = executed(reports.school_breakdown(views.vw_operations_summary(w), year=2024))
     assert "dynamicpruningexpression" in plan
+
+
+def test_profile_reads_each_staging_table_once_besides_the_preview(spark, sf001):
+    plan = executed(jobs.staging_profile(spark, sf001))
+    scans = re.findall(r"FileScan parquet .*?Location: [^\[]*\[([^\]]*)\]", plan)
+    for table in ("stg_enrollment", "stg_attendance", "stg_staffing", "stg_expenditures"):
+        assert sum(1 for s in scans if table in s) == 2, table
