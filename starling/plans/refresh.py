@@ -370,24 +370,25 @@ def incremental_refresh(spark: SparkSession, st: Staging, files: DataFrame, root
     return _counts(spark, load_incremental(spark, root).tables())
 
 
-def split_by_arrival(pending: DataFrame, batches: int) -> DataFrame:
-    """Add ``step`` (1..``batches``): consecutive runs of files by arrival time.
-
-    Step boundaries are approximate quantiles of the arrival time, found by a
-    distributed aggregation, so the file log is never sorted in one task.
-    Files that arrived at the same time always share a step; a step may be
-    empty, and then it is simply absent.
+def split_by_arrival(pending: DataFrame, batches: int, time_col: str = "arrived_at",
+                     step_col: str = "step") -> DataFrame:
+    """Add ``step_col`` (1..``batches``): consecutive runs of rows by ``time_col``.
+
+    Step boundaries are approximate quantiles of the time, found by a
+    distributed aggregation, so the rows are never sorted in one task.  Rows
+    with the same time always share a step; a step may be empty, and then it
+    is simply absent.
     """
-    # Arrival times may carry no time zone; the session zone orders them the
-    # same way (times in a clock-change gap can tie, and then share a step).
-    micros = F.unix_micros(F.col("arrived_at").cast("timestamp"))
+    # Times may carry no time zone; the session zone orders them the same
+    # way (times in a clock-change gap can tie, and then share a step).
+    micros = F.unix_micros(F.col(time_col).cast("timestamp"))
     probs = [i / batches for i in range(1, batches)]
     cuts = (pending.select(micros.cast("double").alias("_t")).approxQuantile("_t", probs, 1e-4)
             if probs else [])
     step = F.lit(1)
     for cut in sorted(set(cuts)):
         step = step + F.when(micros.cast("double") > F.lit(cut), 1).otherwise(0)
-    return pending.withColumn("step", step.cast("int"))
+    return pending.withColumn(step_col, step.cast("int"))
 
 
 def _take(st: Staging, file_list: DataFrame) -> Staging:
