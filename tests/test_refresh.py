@@ -189,3 +189,32 @@ def test_split_by_arrival_keeps_arrival_order(spark, batches):
     order = sorted(steps)
     for a, b in zip(order, order[1:]):
         assert max(spans[a]) < min(spans[b])
+
+
+def test_snapshot_diff_of_a_single_delivery(spark):
+    # Every made-up row comes from files extracted at one time, so nothing
+    # was exported before the latest delivery: every view row is added.
+    st = staging(spark,
+                 enrollment=[{"SY": "2024", "ORG_CODE": "00010010", "ORG_NAME": "Oak",
+                              "ORG_TYPE": "School", "K_CNT": "12", "G1_CNT": "1,003"},
+                             {"SY": "2024", "ORG_CODE": "00010010", "ORG_NAME": "Oak",
+                              "ORG_TYPE": "School", "K_CNT": "12", "G1_CNT": "1,003"}],
+                 attendance=[{"SY": "2024", "ORG_CODE": "00010010", "ORG_NAME": "Oak",
+                              "STU_GRP": "All Students", "ATTEND_PERIOD": "End of Year",
+                              "ATTEND_RATE": "94.9%"}])
+    files = spark.createDataFrame([], "file_name string, subject string, school_year string, "
+                                      "revision int, extracted_at timestamp_ntz, "
+                                      "line_count bigint")
+    earlier = refresh.before_latest_delivery(files, st)
+    assert all(df.count() == 0 for _, df in earlier.items())
+    run = work_dir(spark, "tests", "snapshots", new_run_id())
+    before = refresh.snapshot_views(spark, earlier,
+                                    refresh.write_build(spark, earlier, f"{run}/previous"),
+                                    f"{run}/before")
+    after = refresh.snapshot_views(spark, st, Warehouse.derive(spark, st), f"{run}/after")
+    out = {r.view_name: r for r in refresh.view_snapshot_diff(before, after).collect()}
+    assert tuple(out["vw_enrollment"])[1:] == (0, 4, 4, 0, 0)
+    assert tuple(out["vw_operations_summary"])[1:] == (0, 1, 1, 0, 0)
+    assert tuple(out["vw_attendance"])[1:] == (0, 1, 1, 0, 0)
+    assert out["vw_dq_checks"].before_rows == out["vw_dq_checks"].after_rows == 7
+    assert out["vw_dq_checks"].changed_keys == 0
