@@ -64,3 +64,12 @@ def test_profile_reads_each_staging_table_once_besides_the_preview(spark, sf001)
     scans = re.findall(r"FileScan parquet .*?Location: [^\[]*\[([^\]]*)\]", plan)
     for table in ("stg_enrollment", "stg_attendance", "stg_staffing", "stg_expenditures"):
         assert sum(1 for s in scans if table in s) == 2, table
+
+
+def test_held_out_trend_is_one_aggregation(spark):
+    from starling.operators.stats import trend_without_last
+    df = spark.createDataFrame([("a", 2019, 5), ("a", 2020, 7), ("b", 2020, 1)],
+                               "g string, x int, y int")
+    plan = executed(trend_without_last(df, ["g"], "x", "y"))
+    assert len(shuffles(plan)) == 1
+    assert "Join" not in plan
