@@ -215,3 +215,27 @@ def test_snapshot_diff_of_equal_and_empty_snapshots(spark):
     empty = df.limit(0)
     assert tuple(snapshot_diff(empty, df, ["k", "j"]).first()) == (0, 3, 3, 0, 0)
     assert tuple(snapshot_diff(empty, empty, ["k"]).first()) == (0, 0, 0, 0, 0)
+
+
+def test_tally_facts_matches_counting_by_hand(spark):
+    from collections import Counter
+
+    from starling.operators.profile import tally_facts
+    rows = [("2019", "x"), ("2019", "x"), (None, "y"), (" 2019 ", None), ("2020", "x")]
+    df = spark.createDataFrame(rows, "sy string, lbl string").repartition(2)
+    empty = spark.createDataFrame([], "sy string, lbl string")
+    facts = [(F.lit("year"), F.col("sy"), F.lit(None)),
+             (F.lit("label"), F.lit("lbl"), F.col("lbl")),
+             (F.when(F.col("lbl") == "x", F.lit("is_x")), F.lit(None), F.lit(None))]
+    got = {tuple(r[:4]): r.n for r in
+           tally_facts(spark, [("t", df, facts), ("e", empty, facts)],
+                       always=[("rows", "t"), ("rows", "e")]).collect()}
+    want = Counter()
+    for sy, lbl in rows:
+        want[("year", "t", sy, None)] += 1
+        want[("label", "t", "lbl", lbl)] += 1
+        if lbl == "x":
+            want[("is_x", "t", None, None)] += 1
+    want[("rows", "t", None, None)] += 0
+    want[("rows", "e", None, None)] += 0
+    assert got == dict(want)
