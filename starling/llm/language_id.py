@@ -43,10 +43,12 @@ def codewords(n: int) -> np.ndarray:
     a bit.  More languages get the random code with the largest least
     distance between two codewords among many drawn.
     """
+    if not n:
+        return np.ones((0, 0))
     if n <= 5:
         splits = np.arange(2 ** (n - 1) - 1)
         rest = (splits[None, :] >> np.arange(n - 1)[:, None]) & 1
-        return np.vstack([np.ones((1, splits.size)), 2.0 * rest - 1]) if n else np.ones((0, 0))
+        return np.vstack([np.ones((1, splits.size)), 2.0 * rest - 1])
     draw, bits = np.random.default_rng(11), int(np.ceil(10 * np.log2(n)))
     tried = []
     for _ in range(200):

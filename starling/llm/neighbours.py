@@ -139,7 +139,8 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column) -> DataFrame:
         "vec_id", "embedding", is_query.alias("asks"))
     length = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(
         F.desc("count"), "n").first()
-    rows = rows.where(F.size("embedding") == (length["n"] if length else 0))
+    dims = length["n"] if length else 1
+    rows = rows.where(F.size("embedding") == dims)
     first = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
     distinct = stored(rows.select("vec_id", "embedding").withColumn("place", first)
                       .where(F.col("place") <= NEIGHBOURS + 1).groupBy("embedding")
@@ -151,7 +152,7 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column) -> DataFrame:
         "queries")
     total, asked = distinct.count(), asking.select("rep").distinct().count()
     sample = distinct.orderBy(F.xxhash64("rep"), "rep").limit(SAMPLE).select("vector").toArrow()
-    x = np.array(sample["vector"].to_pylist(), float).reshape(sample.num_rows, -1)
+    x = np.array(sample["vector"].to_pylist(), float).reshape(-1, dims)
     shared = spark.sparkContext.broadcast(fit_forest(x, total) if len(x) else None)
     leaves = shared.value.leaves if len(x) else 1
     bins = 2 ** int(max(0, np.ceil(np.log2(max(1, total / GROUP_VECTORS)))))
@@ -159,7 +160,7 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def leaf_of(vectors: pa.Array) -> pa.Array:
-        x = np.array(vectors.to_pylist(), float).reshape(len(vectors), -1)
+        x = np.array(vectors.to_pylist(), float).reshape(-1, dims)
         return pa.array(list(shared.value.leaf_of(x)) if len(x) else [], pa.list_(pa.int64()))
 
     @F.arrow_udf("array<struct<tree:int,leaf:long>>")

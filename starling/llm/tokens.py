@@ -47,18 +47,20 @@ class WordEncoder(dict):
         """Ids of a text that is encoded in one piece."""
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, key: bytes) -> bytes:
+        word = key.decode("utf-8", "surrogatepass")
         stem = word.rstrip(",.;:!?") if self.plain else word
         if stem != word and stem.isalpha():
-            ids = self[stem] + self[word[len(stem):]]
+            sign = len(stem) - len(word)
+            ids = self[key[:sign]] + self[key[sign:]]
         elif self.plain and word.isascii() and word.isalpha():
             lower = word.lower()
-            ids = (self[lower] if lower != word
+            ids = (self[lower.encode()] if lower != word
                    else array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes())
         else:
             ids = self.whole(word)
         if len(self) < REMEMBERED:
-            self[word] = ids
+            self[key] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
@@ -67,18 +69,8 @@ class WordEncoder(dict):
             return b""
         if not self.by_word:
             return self.whole(text)
-        # Only ASCII white space: every tokenizer's own idea of it covers that.
-        words = text.split() if text.isascii() and not _odd_space(text) else _ascii_split(text)
-        return b"".join(map(self.__getitem__, words))
-
-
-def _odd_space(text: str) -> bool:
-    """Whether ``str.split`` would also cut at an ASCII separator character."""
-    return any(c in text for c in "\x1c\x1d\x1e\x1f")
-
-
-def _ascii_split(text: str) -> list[str]:
-    return [w.decode("utf-8", "surrogatepass") for w in text.encode("utf-8", "surrogatepass").split()]
+        # Bytes are cut at ASCII white space alone, which every tokenizer drops.
+        return b"".join(map(self.__getitem__, text.encode("utf-8", "surrogatepass").split()))
 
 
 @lru_cache(maxsize=2)
