@@ -13,9 +13,12 @@ folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starling.operators.diff import stored_export_diff
 from starling.plans import constraints, insights, profiling, quality, refresh, reports, views
 from starling.plans.model import MODEL_VERSION, Warehouse, unpivot_grades as _unpivot_grades
 from starling.sources.staging import (
@@ -24,7 +27,7 @@ from starling.sources.staging import (
     load_staging,
     read_extract_files,
     read_staging_table,
-    staging_table_name,
+    staging_path,
 )
 from starling.sources.storage import (
     fingerprint,
@@ -35,6 +38,9 @@ from starling.sources.storage import (
 )
 
 
+LOG = logging.getLogger(__name__)
+
+
 def staging(spark: SparkSession, source_dir: str) -> Staging:
     """The four staging tables under ``source_dir``."""
     return load_staging(spark, source_dir)
@@ -42,7 +48,7 @@ def staging(spark: SparkSession, source_dir: str) -> Staging:
 
 def staging_paths(source_dir: str) -> list[str]:
     """Paths of the four staging tables under ``source_dir``."""
-    return [f"{source_dir}/{staging_table_name(s)}.parquet" for s in SUBJECTS]
+    return [staging_path(source_dir, s) for s in SUBJECTS]
 
 
 def current_build(spark: SparkSession, source_dir: str) -> str:
@@ -50,17 +56,36 @@ def current_build(spark: SparkSession, source_dir: str) -> str:
 
     The newest build made from exactly the current staging files; when there
     is none (first use, or staging has changed since), a full refresh runs
-    first.
+    first.  If that build is refused, the last published one still serves.
     """
     root = warehouse_root(spark, source_dir)
     source = build_source(spark, source_dir)
     build = latest_build(spark, root, source)
     if build is None:
-        refresh.full_refresh(spark, staging(spark, source_dir), root, source)
-        build = latest_build(spark, root, source)
+        try:
+            refresh.full_refresh(spark, staging(spark, source_dir), root, source)
+            build = latest_build(spark, root, source)
+        except refresh.BuildRejected as refused:
+            build = latest_build(spark, root)
+            if build is None:
+                raise
+            LOG.warning("reading the last published build, which is older than staging: %s", refused)
     return build
 
 
+def candidate(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The build of the current staging files, published or refused, for constraint reports."""
+    root, source = warehouse_root(spark, source_dir), build_source(spark, source_dir)
+    build = latest_build(spark, root, source, shelf="written")
+    if build is None:
+        try:
+            refresh.full_refresh(spark, staging(spark, source_dir), root, source)
+        except refresh.BuildRejected as refused:
+            LOG.warning("not published: %s", refused)
+        build = latest_build(spark, root, source, shelf="written")
+    return Warehouse.load(spark, build)
+
+
 def build_source(spark: SparkSession, source_dir: str) -> str:
     """What a build is made from: the model version and the staging files' fingerprint."""
     return f"{MODEL_VERSION}-{fingerprint(spark, staging_paths(source_dir))}"
@@ -188,6 +213,16 @@ def vw_dq_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.vw_dq_coverage(spark, warehouse(spark, source_dir))
 
 
+def flagged_absence_and_spending(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows behind the chronic absence and per-pupil spending rules."""
+    return quality.flagged_absence_and_spending(warehouse(spark, source_dir))
+
+
+def export_history_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What changed per view between the two latest exports in ``view_exports``."""
+    return stored_export_diff(spark.read.parquet(f"{source_dir}/view_exports.parquet"))
+
+
 def vw_dq_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The seven named quality rules, one row each."""
     return quality.vw_dq_checks(spark, warehouse(spark, source_dir))
@@ -325,37 +360,43 @@ def file_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULLs per required model column."""
-    return constraints.validate_not_null(warehouse(spark, source_dir))
+    return constraints.validate_not_null(candidate(spark, source_dir))
 
 
 def validate_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated natural keys per dimension."""
-    return constraints.validate_unique(warehouse(spark, source_dir))
+    return constraints.validate_unique(candidate(spark, source_dir))
 
 
 def validate_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL or repeated surrogate keys per dimension."""
-    return constraints.validate_primary_key(warehouse(spark, source_dir))
+    return constraints.validate_primary_key(candidate(spark, source_dir))
 
 
 def validate_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows whose key has no dimension row, per reference."""
-    return constraints.validate_foreign_key(warehouse(spark, source_dir))
+    return constraints.validate_foreign_key(candidate(spark, source_dir))
 
 
 def validate_max_length(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text longer than its declared width, per staging and model column."""
     return constraints.validate_max_length(staging(spark, source_dir),
-                                           warehouse(spark, source_dir))
+                                           candidate(spark, source_dir))
 
 
 def constraint_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations per declared model constraint, as checked before publishing."""
-    return constraints.constraint_gate(warehouse(spark, source_dir))
+    return constraints.constraint_gate(candidate(spark, source_dir))
 
 
 # ----------------------------------------------------------- dashboard data
 
+def latest_year(w: Warehouse, fact: DataFrame) -> int | None:
+    """Latest school year of a fact, from the column that its files are partitioned by."""
+    years = w.dim_date.join(fact.select("date_key").distinct(), "date_key", "left_semi")
+    return years.agg(F.max("school_year")).first()[0]
+
+
 def operations_kpi_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly district KPIs from the district rows of the summary."""
     return reports.operations_kpi_trend(vw_operations_summary(spark, source_dir))
@@ -363,7 +404,8 @@ def operations_kpi_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def school_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schools of the latest school year, largest first."""
-    return reports.school_breakdown(vw_operations_summary(spark, source_dir))
+    w = warehouse(spark, source_dir)
+    return reports.school_breakdown(views.vw_operations_summary(w), latest_year(w, w.fact_enrollment))
 
 
 def per_pupil_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -373,7 +415,8 @@ def per_pupil_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def spending_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spending of the latest school year by category and subcategory."""
-    return reports.spending_breakdown(vw_expenditures(spark, source_dir))
+    w = warehouse(spark, source_dir)
+    return reports.spending_breakdown(views.vw_expenditures(w), latest_year(w, w.fact_expenditures))
 
 
 def subgroup_toggle(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -387,9 +430,9 @@ def latest_revision_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write revision-resolved staging tables; report kept rows per file."""
     target = work_dir(spark, "revised", new_run_id())
     tables = insights.latest_revision(staging(spark, source_dir))
-    write_tables({f"{target}/{staging_table_name(s)}": df for s, df in tables.items()})
+    write_tables({staging_path(target, s): df for s, df in tables.items()})
     return insights.kept_rows_per_file(
-        {s: spark.read.parquet(f"{target}/{staging_table_name(s)}") for s in tables})
+        {s: spark.read.parquet(staging_path(target, s)) for s in tables})
 
 
 def duplicate_staging_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -436,17 +479,19 @@ def attendance_rate_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
 
 def enrollment_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next year's enrollment per organization from its trend."""
-    return insights.enrollment_forecast(vw_enrollment_by_school(spark, source_dir))
+    return insights.enrollment_forecast(
+        insights.current_enrollment(staging(spark, source_dir).enrollment))
 
 
 def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast error per organization when its last year is held out and predicted."""
-    return insights.forecast_backtest(vw_enrollment_by_school(spark, source_dir))
+    return insights.forecast_backtest(
+        insights.current_enrollment(staging(spark, source_dir).enrollment))
 
 
 def attendance_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Organization-years whose attendance departs from history and peers."""
-    return insights.attendance_anomalies(vw_operations_summary(spark, source_dir))
+    return insights.attendance_anomalies(views.attendance_by_school(warehouse(spark, source_dir)))
 
 
 # ---------------------------------------------------------------- build jobs
@@ -463,16 +508,19 @@ def source_key(source_dir: str) -> str:
 
 def stage_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the delivered extracts as text tables in a new folder; report rows per table."""
-    extracts = {s: read_staging_table(spark, f"{source_dir}/{staging_table_name(s)}.parquet", s)
+    extracts = {s: read_staging_table(spark, staging_path(source_dir, s), s)
                 for s in SUBJECTS}
     return refresh.stage_extracts(spark, extracts, work_dir(spark, "staging", new_run_id()))
 
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild and publish the model from the staging tables in ``source_dir``."""
-    return refresh.full_refresh(spark, staging(spark, source_dir),
-                                warehouse_root(spark, source_dir),
-                                build_source(spark, source_dir))
+    root, source = warehouse_root(spark, source_dir), build_source(spark, source_dir)
+    st = staging(spark, source_dir)
+    counts = refresh.full_refresh(spark, st, root, source)
+    if spark.catalog.tableExists(refresh.VIEW_NAMES[0]):  # published views follow the new build
+        refresh.name_views(spark, st, Warehouse.load(spark, latest_build(spark, root, source)))
+    return counts
 
 
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -484,7 +532,7 @@ def export_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot the ten views of the current build for the reporting tool."""
     root = warehouse_root(spark, source_dir)
     return refresh.export_views(spark, staging(spark, source_dir), warehouse(spark, source_dir),
-                                f"{root}/exports")
+                                root)
 
 
 def view_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -510,6 +558,6 @@ def data_quality_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply staged extract files in arrival order to an incrementally kept model."""
-    root = work_dir(spark, "incremental", "model", source_key(source_dir))
+    root = work_dir(spark, "incremental", MODEL_VERSION, source_key(source_dir))
     return refresh.incremental_refresh(spark, staging(spark, source_dir),
                                        read_extract_files(spark, source_dir), root)

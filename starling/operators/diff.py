@@ -10,6 +10,32 @@ from pyspark.sql import functions as F
 DIFF_COLUMNS = ("before_rows", "after_rows", "added_rows", "removed_rows", "changed_keys")
 
 
+def stored_export_diff(exports: DataFrame) -> DataFrame:
+    """(view_name, rows_added, rows_removed, rows_changed, rows_unchanged) of the last two exports.
+
+    ``exports`` has one row per exported view row: ``view_name``,
+    ``exported_at``, the naming ``labels`` and the ``measures``.  Copies of a
+    row count one by one.  Rows that differ only in measures are changes; of
+    what neither pairs nor matches, newer rows are added and older removed.
+    With a single export, all of its rows are added.
+    """
+    times = exports.select("exported_at").distinct().orderBy(F.desc("exported_at")).limit(2)
+    last = [r["exported_at"] for r in times.collect()]  # two values
+    newer = F.col("exported_at") == F.lit(last[0] if last else None)
+    rows = (exports.where(F.col("exported_at").isin(last) if last else F.lit(False))
+            .groupBy("view_name", "labels", "measures")
+            .agg(F.count_if(newer).alias("new"), F.count_if(~newer).alias("old")))
+    same = F.least("new", "old")
+    named = rows.groupBy("view_name", "labels").agg(
+        F.sum(same).alias("same"), F.sum(F.col("new") - same).alias("new"),
+        F.sum(F.col("old") - same).alias("old"))
+    changed = F.least("new", "old")
+    return named.groupBy("view_name").agg(
+        F.sum(F.col("new") - changed).alias("rows_added"),
+        F.sum(F.col("old") - changed).alias("rows_removed"), F.sum(changed).alias("rows_changed"),
+        F.sum("same").alias("rows_unchanged"))
+
+
 def snapshot_diff(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row comparing two snapshots of a table as multisets of rows.
 

@@ -50,7 +50,7 @@ TOTAL_EXPENDITURES = "Total Expenditures"
 
 # Version of the stored model: change it whenever the stored layout or a
 # rule of the model changes, so builds made under the old rules are not reused.
-MODEL_VERSION = "m3"
+MODEL_VERSION = "m4"
 
 DIMENSIONS = ("dim.school", "dim.date", "dim.grade", "dim.student_group", "dim.jobclass")
 FACTS = ("fact.enrollment", "fact.attendance", "fact.staffing", "fact.expenditures")

@@ -102,4 +102,14 @@ def vw_dq_flagged(w: Warehouse) -> DataFrame:
             .unionByName(flagged_negative_fte(w)))
 
 
+def flagged_absence_and_spending(w: Warehouse) -> DataFrame:
+    """Offending rows behind the chronic absence and per-pupil spending rules; repeats kept."""
+    absent, value = F.col("pct_chronic_abs_10"), F.col("ind_value")
+    rows = _flagged(w, w.fact_attendance, "Chronic absence out of range",
+                    (absent < 0) | (absent > 100), "pct_chronic_abs_10").unionByName(
+        _flagged(w, w.fact_expenditures, "Per-pupil spend not positive",
+                 (F.col("ind_subcat") == TOTAL_EXPENDITURES) & (value <= 0), "ind_value"))
+    return rows.withColumn("bad_value", F.col("bad_value").cast("decimal(20,2)").cast("string"))
+
+
 QUALITY_VIEWS = ("vw_dq_rowcounts", "vw_dq_coverage", "vw_dq_checks", "vw_dq_flagged")

@@ -37,7 +37,7 @@ from starling.plans.model import (
 )
 from starling.plans.quality import QUALITY_VIEWS
 from starling.plans.views import REPORTING_VIEWS
-from starling.sources.staging import SUBJECTS, Staging, staging_table_name
+from starling.sources.staging import SUBJECTS, Staging, staging_path
 from starling.sources.storage import (
     latest_build,
     new_run_id,
@@ -87,8 +87,10 @@ def write_build(spark: SparkSession, st: Staging, build: str) -> Warehouse:
                         loaded["dim.student_group"], loaded["dim.jobclass"],
                         _broadcastable(sizes))
     w = Warehouse.from_dimensions(st, stored)
-    write_tables({f"{build}/{name}": w.table(name) for name in FACTS},
-                 partition_by=[FACT_PARTITION])
+    # Rows of one school year meet before the write; Spark splits large years
+    # and joins small ones, so no task writes a file for every year.
+    write_tables({f"{build}/{name}": w.table(name).hint("rebalance", FACT_PARTITION)
+                  for name in FACTS}, partition_by=[FACT_PARTITION])
     return Warehouse.load(spark, build)
 
 
@@ -119,13 +121,16 @@ def gate(spark: SparkSession, w: Warehouse) -> DataFrame:
 def full_refresh(spark: SparkSession, st: Staging, root: str, source: str = "any") -> DataFrame:
     """Rebuild the whole model from staging as a new published build.
 
-    Returns (obj, rows) for the nine model tables.  Staging is only read.
+    Returns (obj, rows) for the nine model tables.  Staging is only read.  A
+    build that violates a constraint stays readable as the latest written one,
+    for reports on what is wrong, but isn't published.
     ``source`` records which input the build was made from (see
     ``storage.fingerprint``), so readers can tell whether it is current.
     """
     build_id = new_run_id()
     build = f"{root}/builds/{build_id}"
     w = write_build(spark, st, build)
+    publish(spark, root, build_id, spark.range(1), source, shelf="written")
     summary = gate(spark, w)
     publish(spark, root, build_id, summary, source)
     return spark.read.parquet(f"{root}/published/source={source}/build={build_id}").select(
@@ -196,11 +201,15 @@ def before_latest_delivery(files: DataFrame, st: Staging) -> Staging:
                       for s, df in st.items()})
 
 
+def name_views(spark: SparkSession, st: Staging, w: Warehouse) -> None:
+    """Point the ten named views at one build."""
+    for name, df in view_frames(spark, st, w).items():
+        df.createOrReplaceTempView(name)
+
+
 def publish_views(spark: SparkSession, st: Staging, w: Warehouse) -> DataFrame:
     """Create or replace the ten named views over one build; return (view_name, rows)."""
-    frames = view_frames(spark, st, w)
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
+    name_views(spark, st, w)
     return row_counts(spark, [(n, spark.table(n)) for n in VIEW_NAMES], "view_name", "rows")
 
 
@@ -213,12 +222,23 @@ def snapshot_views(spark: SparkSession, st: Staging, w: Warehouse,
 
 
 def export_views(spark: SparkSession, st: Staging, w: Warehouse, target: str) -> DataFrame:
-    """Snapshot each view of a build into ``target/<view_name>``, replacing it whole.
+    """Snapshot each view of a build into a new export under ``target``.
 
-    Returns (view_name, rows) as read back from the snapshots.
+    The export's record is written last, so a stop leaves the previous export
+    whole; :func:`latest_export` finds the newest complete one.  Returns
+    (view_name, rows) as read back from the snapshots.
     """
-    snapshots = snapshot_views(spark, st, w, target)
-    return row_counts(spark, [(n, snapshots[n]) for n in VIEW_NAMES], "view_name", "rows")
+    export = new_run_id()
+    snapshots = snapshot_views(spark, st, w, f"{target}/exports/{export}")
+    counts = row_counts(spark, [(n, snapshots[n]) for n in VIEW_NAMES], "view_name", "rows")
+    publish(spark, target, export, counts, shelf="exported")
+    return spark.read.parquet(f"{target}/exported/source=any/build={export}").select(
+        "view_name", "rows")
+
+
+def latest_export(spark: SparkSession, target: str) -> str | None:
+    """Folder of the newest complete export under ``target``, one subfolder per view."""
+    return latest_build(spark, target, shelf="exported", folder="exports")
 
 
 def data_quality_refresh(spark: SparkSession, st: Staging, build: str) -> DataFrame:
@@ -243,8 +263,8 @@ def stage_extracts(spark: SparkSession, extracts: dict[str, DataFrame], target:
     Nothing is cast, trimmed or removed; the counts are read back from the
     written tables.
     """
-    write_tables({f"{target}/{staging_table_name(s)}": extracts[s] for s in SUBJECTS})
-    return row_counts(spark, [(s, spark.read.parquet(f"{target}/{staging_table_name(s)}"))
+    write_tables({staging_path(target, s): extracts[s] for s in SUBJECTS})
+    return row_counts(spark, [(s, spark.read.parquet(staging_path(target, s)))
                               for s in SUBJECTS], "table_name", "row_count")
 
 
@@ -282,20 +302,24 @@ def csv_file_row_reconciliation(spark: SparkSession, csv_path: str, staged: Data
 # -------------------------------------------------------- incremental refresh
 
 def arrivals(files: DataFrame, st: Staging) -> DataFrame:
-    """(file_name, arrived_at) for every extract file, logged or only staged.
+    """(file_name, arrived_at, first_at, last_at) for every extract file with staged rows.
 
     Logged files arrive at their extraction time; a staged file missing from
-    the log arrives at the latest extraction time of its rows.
+    the log arrives at the latest extraction time of its rows.  A file that
+    the log names before its rows are staged hasn't arrived yet.  ``first_at``
+    and ``last_at`` bound the extraction times of the file's rows.
     """
     staged = None
     for _, df in st.items():
         part = df.groupBy(F.col("SOURCE_FILE").alias("file_name")).agg(
-            F.max("EXTRACTED_AT").alias("staged_at"))
+            F.min("EXTRACTED_AT").alias("first_at"), F.max("EXTRACTED_AT").alias("last_at"))
         staged = part if staged is None else staged.unionByName(part)
-    staged = staged.groupBy("file_name").agg(F.max("staged_at").alias("staged_at"))
+    staged = staged.groupBy("file_name").agg(F.min("first_at").alias("first_at"),
+                                             F.max("last_at").alias("last_at"))
     logged = files.select("file_name", F.col("extracted_at").alias("logged_at"))
-    return (staged.join(logged, "file_name", "full")
-            .select("file_name", F.coalesce("logged_at", "staged_at").alias("arrived_at")))
+    return (staged.join(logged, "file_name", "left")
+            .select("file_name", F.coalesce("logged_at", "last_at").alias("arrived_at"),
+                    "first_at", "last_at"))
 
 
 def _extend_keys(prev: DataFrame, new: DataFrame, natural: list[str], key: str) -> DataFrame:
@@ -338,8 +362,10 @@ def incremental_refresh(spark: SparkSession, st: Staging, files: DataFrame, root
     After every step the model equals a full rebuild over all rows staged so
     far (natural keys, attributes and facts as multisets); surrogate keys of
     existing dimension rows never change, so earlier facts stay valid and
-    only new fact rows are written.  The applied-file log is written last in
-    each step, so a stopped run resumes without applying a file twice.
+    only new fact rows are written.  Each step's model is checked against the
+    declared constraints, and ``BuildRejected`` ends the run before a step that
+    violates one counts.  The applied-file log is written last in each step, so
+    a stopped run resumes without applying a file twice.
     Returns (obj, rows) of the model after the last step.
     """
     log_path = f"{root}/applied"
@@ -356,11 +382,15 @@ def incremental_refresh(spark: SparkSession, st: Staging, files: DataFrame, root
     steps = [r["step"] for r in plan.select("step").distinct().orderBy("step").collect()]
     for step in steps:
         batch = done + 1
-        step_files = plan.where(F.col("step") == step).select("file_name")
+        step_files = plan.where(F.col("step") == step)
         _apply_batch(spark, st, applied, step_files, root, batch, done)
-        write_table(step_files.withColumn("batch", F.lit(batch)), log_path, mode="append")
+        gate(spark, load_step(spark, root, batch))
+        write_table(step_files.select("file_name").withColumn("batch", F.lit(batch)), log_path,
+                    mode="append")
         applied = spark.read.parquet(log_path)
         done = batch
+    if not done:
+        return _counts(spark, Warehouse.derive(spark, st).tables())  # nothing is staged yet
     return _counts(spark, load_incremental(spark, root).tables())
 
 
@@ -393,8 +423,17 @@ def _take(st: Staging, file_list: DataFrame) -> Staging:
                       for s, df in st.items()})
 
 
+def _within(st: Staging, step_files: DataFrame) -> Staging:
+    """Rows of a step's files; the step's extraction times prune the scans."""
+    span = step_files.agg(F.min("first_at").alias("a"), F.max("last_at").alias("b")).first()
+    time = F.col("EXTRACTED_AT")
+    near = Staging(**{s: df.where((time >= F.lit(span["a"])) & (time <= F.lit(span["b"])))
+                      for s, df in st.items()})
+    return _take(near, step_files)
+
+
 def _apply_batch(spark, st, applied, step_files, root, batch, prev_batch):
-    new = _take(st, step_files)
+    new = _within(st, step_files)
     if prev_batch == 0:
         dims = derive_dimensions(spark, new)
     else:
@@ -437,6 +476,11 @@ def _load_dims(spark: SparkSession, root: str, batch: int) -> Dimensions:
 def load_incremental(spark: SparkSession, root: str) -> Warehouse:
     """The incrementally maintained model as of its last committed step."""
     done = spark.read.parquet(f"{root}/applied").agg(F.max("batch").alias("b")).first()["b"]
+    return load_step(spark, root, done)
+
+
+def load_step(spark: SparkSession, root: str, done: int) -> Warehouse:
+    """The incrementally maintained model as step ``done`` left it."""
     dims = _load_dims(spark, root, done)
     tables = {"dim_school": dims.school, "dim_date": dims.date, "dim_grade": dims.grade,
               "dim_student_group": dims.student_group, "dim_jobclass": dims.jobclass}

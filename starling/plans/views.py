@@ -95,6 +95,12 @@ def vw_operations_summary(w: Warehouse) -> DataFrame:
                          "pct_chronic_abs_10")
 
 
+def attendance_by_school(w: Warehouse) -> DataFrame:
+    """All Students attendance means per school and year, with or without enrollment."""
+    joined, head = _head(w, all_students_attendance(w))
+    return joined.select(*head, "attend_rate", "avg_days_absent", "pct_chronic_abs_10")
+
+
 REPORTING_VIEWS = {
     "vw_enrollment": vw_enrollment,
     "vw_enrollment_by_school": vw_enrollment_by_school,

@@ -127,10 +127,15 @@ def read_staging_table(spark: SparkSession, path: str, subject: str) -> DataFram
     return df.select(*[F.col(f.name).cast(f.dataType) for f in expected.fields])
 
 
+def staging_path(folder: str, subject: str) -> str:
+    """Path of a subject's staging table under ``folder``, for readers and writers alike."""
+    return f"{folder}/{staging_table_name(subject)}.parquet"
+
+
 def load_staging(spark: SparkSession, source_dir: str) -> Staging:
     """The four staging tables under ``source_dir`` (``stg_<subject>.parquet``)."""
     return Staging(**{
-        s: read_staging_table(spark, f"{source_dir}/{staging_table_name(s)}.parquet", s)
+        s: read_staging_table(spark, staging_path(source_dir, s), s)
         for s in SUBJECTS})
 
 
@@ -138,7 +143,7 @@ def read_staging_csv(spark: SparkSession, path: str, subject: str,
                      extracted_at: Column | None = None) -> DataFrame:
     """Read raw CSV extracts verbatim as text, failing on malformed rows.
 
-    The schema is declared rather than inferred, so ``02810000`` keeps its
+    The schema is declared rather than inferred, so ``00420000`` keeps its
     leading zero and ``1,103`` its comma.  The header is checked against the
     declared column names (``enforceSchema=False``) and any row whose shape
     does not fit makes the read fail.  Lineage comes from the file itself:

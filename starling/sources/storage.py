@@ -19,13 +19,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+#: Setting that names the folder for stored tables, if not ``spark.checkpoint.dir``.
+ROOT_SETTING = "spark.starling.dir"
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    try:
-        path = spark.sparkContext.getCheckpointDir()
-    except Exception:  # a remote (Spark Connect) session has no local context
-        path = None
-    path = path or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for stored tables, the same one in every session.
+
+    It comes from ``spark.starling.dir`` or else from ``spark.checkpoint.dir``.
+    Only where neither is set does the folder that the session itself uses for
+    checkpoints serve; Spark names that one anew for each application.
+    """
+    path = spark.conf.get(ROOT_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except Exception:  # a remote (Spark Connect) session has no local context
+            path = None
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
@@ -95,24 +105,26 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 def publish(spark: SparkSession, root: str, build_id: str, summary: DataFrame,
-            source: str = "any") -> None:
+            source: str = "any", shelf: str = "published") -> None:
     """Mark ``root/builds/build_id`` as published by writing its record last.
 
-    The record lands under ``published/source=<source>/build=<build_id>``, so
-    finding the newest build of one input is a listing, not a query.
+    The record lands under ``<shelf>/source=<source>/build=<build_id>``, so
+    finding the newest build of one input is a listing, not a query.  The
+    shelf ``written`` lists complete builds whose constraints aren't checked.
     """
-    write_table(summary, f"{root}/published/source={source}/build={build_id}")
+    write_table(summary, f"{root}/{shelf}/source={source}/build={build_id}")
 
 
-def latest_build(spark: SparkSession, root: str, source: str | None = None) -> str | None:
+def latest_build(spark: SparkSession, root: str, source: str | None = None,
+                 shelf: str = "published", folder: str = "builds") -> str | None:
     """Folder of the newest published build under ``root``, or None.
 
     With ``source``, only builds made from input with that fingerprint count.
     """
-    where = f"{root}/published" + (f"/source={source}" if source is not None else "")
+    where = f"{root}/{shelf}" + (f"/source={source}" if source is not None else "")
     try:
         files = spark.read.parquet(where).inputFiles()
     except AnalysisException:
         return None
     builds = [seg[len("build="):] for f in files for seg in f.split("/") if seg.startswith("build=")]
-    return f"{root}/builds/{max(builds)}" if builds else None
\ No newline at end of file
+    return f"{root}/{folder}/{max(builds)}" if builds else None

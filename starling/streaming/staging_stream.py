@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from starling.sources.staging import SUBJECTS, staging_schema, staging_table_name
+from starling.sources.staging import SUBJECTS, staging_path, staging_schema
 
 
 def _write_counts(target: str):
@@ -25,23 +25,24 @@ def _write_counts(target: str):
 
 
 def start_staging_streams(spark: SparkSession, landing: dict[str, str], target: str,
-                          checkpoints: str, files_per_trigger: int = 1,
+                          checkpoints: str, files_per_trigger: int | None = None,
                           available_now: bool = False) -> list[StreamingQuery]:
     """Start staging rows that land as Parquet files under ``landing[subject]``.
 
-    Appends to ``target/stg_<subject>`` and keeps ``target/staging_counts``
+    Appends to ``target/stg_<subject>.parquet`` and keeps ``target/staging_counts``
     (subject, staging_rows, last_extracted_at) current.  Returns the running
     queries; with ``available_now`` they stop once everything landed so far
-    has been processed.
+    has been processed.  A batch takes all files that wait, or at most
+    ``files_per_trigger``.
     """
-    streams = {subject: (spark.readStream.schema(staging_schema(subject))
-                         .option("maxFilesPerTrigger", files_per_trigger)
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
+    streams = {subject: (spark.readStream.schema(staging_schema(subject)).options(**limit)
                          .parquet(landing[subject]))
                for subject in SUBJECTS}
     writers = []
     for subject, stream in streams.items():
         writers.append(stream.writeStream.format("parquet")
-                       .option("path", f"{target}/{staging_table_name(subject)}")
+                       .option("path", staging_path(target, subject))
                        .option("checkpointLocation", f"{checkpoints}/{subject}")
                        .outputMode("append"))
     tallies = None
@@ -60,7 +61,7 @@ def start_staging_streams(spark: SparkSession, landing: dict[str, str], target:
 
 
 def stream_staging(spark: SparkSession, landing: dict[str, str], target: str,
-                   checkpoints: str, files_per_trigger: int = 1) -> DataFrame:
+                   checkpoints: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stage everything landed so far, then stop; return the counts table.
 
     Rerunning with the same checkpoints picks up only files that landed since.

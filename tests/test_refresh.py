@@ -143,7 +143,7 @@ def test_streaming_load_matches_batch_and_survives_restart(spark, tmp_path):
            stream_staging(spark, landing, f"{base}/staged", f"{base}/ckpt").collect()}
     assert got == {"enrollment": (3, t0), "attendance": (1, t0), "staffing": (1, t0),
                    "expenditures": (1, t0)}
-    staged = spark.read.parquet(f"{base}/staged/stg_enrollment")
+    staged = spark.read.parquet(f"{base}/staged/stg_enrollment.parquet")
     assert staged.count() == 3
 
 
@@ -151,17 +151,17 @@ def test_csv_extracts_stay_verbatim(spark, tmp_path):
     # Made-up extract lines: a quoted name with a comma, codes with leading zeros.
     header = "SY,DIST_CODE,DIST_NAME,IND_CAT,IND_SUBCAT,IND_VALUE,IND_VALUE_TYPE"
     lines = [header,
-             '2024,02810000,"Springs, North",Per Pupil,Total Expenditures,"23,722.90",Amount',
-             "2024,2810000,NORTH ,Per Pupil,Teachers,12.5%,Percent",
-             ' 2024 ,02810000,,Per Pupil,Teachers,,Amount']
+             '2024,00420000,"Springs, North",Per Pupil,Total Expenditures,"23,722.90",Amount',
+             "2024,420000,NORTH ,Per Pupil,Teachers,12.5%,Percent",
+             ' 2024 ,00420000,,Per Pupil,Teachers,,Amount']
     d = Path(tmp_path) / "csv"
     d.mkdir()
     (d / "exp_2024_v1.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
     df = read_staging_csv(spark, str(d), "expenditures")
     rows = df.orderBy("DIST_NAME").collect()
     assert [(r.SY, r.DIST_CODE, r.DIST_NAME, r.IND_VALUE) for r in rows] == [
-        (" 2024 ", "02810000", None, None), ("2024", "2810000", "NORTH ", "12.5%"),
-        ("2024", "02810000", "Springs, North", "23,722.90")]
+        (" 2024 ", "00420000", None, None), ("2024", "420000", "NORTH ", "12.5%"),
+        ("2024", "00420000", "Springs, North", "23,722.90")]
     assert {r.SOURCE_FILE for r in rows} == {"exp_2024_v1.csv"}
     recon = refresh.csv_file_row_reconciliation(spark, str(d), df).collect()
     assert [tuple(r) for r in recon] == [("exp_2024_v1.csv", 3, 3, True)]
