@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.mixing import SPACES
+from starling.llm.tables import stored
 
 #: Common words that are compared, and candidates that are tracked to find them.
 COMMON_WORDS, TRACKED = 16, 4096
@@ -124,7 +125,8 @@ def apply_rules(documents: DataFrame) -> DataFrame:
     and empty texts have no words and fail.  Documents with a null language
     are compared with all documents.
     """
-    references = language_references(documents)
+    # Stored, the few rows have a known size, and the texts' words stay where they are.
+    references = stored(language_references(documents), "references")
     hashes = F.col("hashes")
     windows = F.when(F.col("n_words") >= PASSAGE, F.transform(
         F.sequence(F.lit(0), F.col("n_words").cast("int") - PASSAGE),
