@@ -65,7 +65,7 @@ def _repeated_words(windows: Column) -> Column:
 def _measured(documents: DataFrame) -> DataFrame:
     """Counts of every document, its words and its character classes."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    trimmed = F.btrim(F.lower(text), F.lit(SPACES))
+    trimmed = F.btrim(text, F.lit(SPACES))
     words = F.when(F.length(trimmed) > 0, F.split(trimmed, "[ \\t-\\r]+")).otherwise(
         F.array().cast("array<string>"))
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(SPACES))) > 0)
@@ -75,10 +75,8 @@ def _measured(documents: DataFrame) -> DataFrame:
                 _left(text, "[^#*$%&|<>]+").alias("n_symbols"),
                 _left(text, "[^\\p{L}]+").alias("n_letters"), _left(text, "[^0-9]+").alias("n_digits"),
                 F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x)))[0]
-                .cast("long").alias("n_dup_lines"),
-                # Passages count as they are written, so their words keep their case.
-                F.transform(F.split(F.btrim(text, F.lit(SPACES)), "[ \\t-\\r]+"),
-                            lambda w: F.xxhash64(w)).alias("hashes"))
+                .cast("long").alias("n_dup_lines"))
+            .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
             .withColumn("n_words", F.size("words").cast("long"))
             .withColumn("classes", F.array("n_letters", "n_digits", "n_symbols",
                                            F.col("n_chars") - F.col("word_chars"),
@@ -104,7 +102,7 @@ def language_references(documents: DataFrame) -> DataFrame:
         n[4].alias("chars"))
         .select("lang", "everything", _shares(F.col("classes"), F.col("chars")).alias("class_shares")))
     words = documents.select("lang", F.explode(F.split(
-        F.btrim(F.lower(text), F.lit(SPACES)), "[ \\t-\\r]+")).alias("word"))
+        F.btrim(text, F.lit(SPACES)), "[ \\t-\\r]+")).alias("word"))
     common = (words.rollup("lang").agg(
         F.grouping("lang").alias("everything"), F.count(F.lit(1)).alias("total"),
         F.expr(f"approx_top_k(word, {COMMON_WORDS}, {TRACKED})").alias("top"))
