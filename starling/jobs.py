@@ -19,8 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators.diff import stored_export_diff
-from starling.plans import constraints, insights, profiling, quality, refresh, reports, views
+from starling.plans import (
+    comparisons,
+    constraints,
+    insights,
+    profiling,
+    quality,
+    refresh,
+    reports,
+    views,
+)
 from starling.plans.model import MODEL_VERSION, Warehouse, unpivot_grades as _unpivot_grades
+from starling.sources.csv_files import stage_csv_files
 from starling.sources.staging import (
     SUBJECTS,
     Staging,
@@ -33,6 +43,7 @@ from starling.sources.storage import (
     fingerprint,
     latest_build,
     new_run_id,
+    publish,
     work_dir,
     write_tables,
 )
@@ -494,6 +505,32 @@ def attendance_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.attendance_anomalies(views.attendance_by_school(warehouse(spark, source_dir)))
 
 
+def grade_progression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each class of students beside itself one grade and year earlier."""
+    return comparisons.grade_progression(staging(spark, source_dir).enrollment)
+
+
+def staff_student_representation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Populations among staff and students per organization and year."""
+    return comparisons.staff_student_representation(staging(spark, source_dir))
+
+
+def district_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrollment, attendance, staff and spending per district and year, from current rows."""
+    current = comparisons.current_staging(staging(spark, source_dir))
+    build = f"{warehouse_root(spark, source_dir)}/current_rows/{new_run_id()}"
+    return comparisons.district_scorecard(refresh.write_build(spark, current, build))
+
+
+def dropped_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the staging rows that give no fact, with the reason; count them per file."""
+    rows = comparisons.dropped_rows(staging(spark, source_dir), warehouse(spark, source_dir))
+    target = f"{warehouse_root(spark, source_dir)}/dropped/{new_run_id()}"
+    write_tables({f"{target}/{s}": df for s, df in rows.items()})
+    return comparisons.dropped_row_counts(
+        {s: spark.read.schema(df.schema).parquet(f"{target}/{s}") for s, df in rows.items()})
+
+
 # ---------------------------------------------------------------- build jobs
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
@@ -561,3 +598,35 @@ def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     root = work_dir(spark, "incremental", MODEL_VERSION, source_key(source_dir))
     return refresh.incremental_refresh(spark, staging(spark, source_dir),
                                        read_extract_files(spark, source_dir), root)
+
+
+def staged_csv_folder(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame]:
+    """Folder of the staging tables made from ``csv_files``, and the counts per file.
+
+    The same files are staged once: a later run finds what an earlier one
+    finished, and a run that stopped halfway counts for nothing.
+    """
+    path = f"{source_dir}/csv_files.parquet"
+    root, source = work_dir(spark, "csv", source_key(source_dir)), fingerprint(spark, [path])
+    folder = latest_build(spark, root, source)
+    if folder is None:
+        load = new_run_id()
+        counts = stage_csv_files(spark, spark.read.parquet(path), f"{root}/builds/{load}")
+        publish(spark, root, load, counts, source)
+        folder = f"{root}/builds/{load}"
+    record = f"{root}/published/source={source}/build={folder.rsplit('/', 1)[1]}"
+    return folder, spark.read.parquet(record)
+
+
+def load_csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the raw CSV files, set malformed records apart, and count both per file."""
+    return staged_csv_folder(spark, source_dir)[1].select(
+        "file_name", "subject", "records", "staged_rows", "rejected_rows")
+
+
+def csv_to_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From the raw CSV files to published and exported views; returns the operations summary."""
+    folder = staged_csv_folder(spark, source_dir)[0]
+    publish_views(spark, folder)
+    export_views(spark, folder)
+    return vw_operations_summary(spark, folder)
