@@ -5,8 +5,9 @@ length histogram asks for the fewest configurations that cover every length
 as often as it occurs.  Multiplicative weights solve it: lengths that
 configurations cover too seldom gain in price, and a knapsack by dynamic
 programming finds the dearest configuration through every length.  The
-solution is rounded down, and best fit packs the rest.  Only the histogram, with at most one row per length, leaves Spark;
-documents find their places by their number among those of equal length.
+solution is rounded down, and best fit packs the rest.  Only the histogram,
+with at most one row per length, leaves Spark; documents find their places by
+their number among those of equal length.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starling.llm.features import in_blocks
 from starling.llm.tables import stored
 from starling.llm.tokens import encoder, tokenizer_path
 
@@ -182,10 +182,10 @@ def token_pieces(documents: DataFrame, tokenizer: str | None = None, size: int =
     @F.arrow_udf("array<struct<piece:int,start:long,length:int,ids_crc32:long"
                  + (",ids:array<int>>>" if keep_ids else ">>"))
     def pieces(texts: pa.Array) -> pa.Array:
-        encode, rows, counts = encoder(path).encode, [], [0]
-        for block in in_blocks(texts):
-            for text in block:
-                ids = encode(text) + last
+        rows, counts = [], [0]
+        for block, starts in encoder(path).encode_blocks(texts):
+            for first, behind in zip(starts, starts[1:]):
+                ids = block[first:behind].tobytes() + last
                 for piece, start in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[start:start + 4 * size]
                     rows.append((piece, start // 4, len(part) // 4, zlib.crc32(part),

@@ -10,7 +10,9 @@ If an overlap has no such place, it is widened until it has one.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,9 +88,14 @@ def token_count(text: str | Column = "text", tokenizer: str | None = None,
             return pa.array([len(pieces.encode(t or "")) for b in in_blocks(texts) for t in b],
                             pa.int64())
         words = encoder(path)
-        return pa.array([count_in_chunks(words.tokenizer, t, chunk) if t and len(t) > chunk
-                         and words.by_word else len(words.encode(t)) // 4
-                         for b in in_blocks(texts) for t in b], pa.int64())
+        huge = (pc.greater(pc.utf8_length(texts.fill_null("")), chunk) if words.by_word
+                else pa.array(np.zeros(len(texts), bool)))
+        short = pc.if_else(huge, pa.scalar("", texts.type), texts)
+        counts = np.concatenate([np.zeros(0, np.int64),
+                                 *[np.diff(starts) for _, starts in words.encode_blocks(short)]])
+        for i in np.flatnonzero(huge.to_numpy(zero_copy_only=False)):
+            counts[i] = count_in_chunks(words.tokenizer, texts[int(i)].as_py(), chunk)
+        return pa.array(counts)
 
     return count(text)
 

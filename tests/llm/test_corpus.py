@@ -6,10 +6,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from starling.llm import mixing, neighbours, packing, simhash, token_counts
+from starling.llm import mixing, neighbours, packing, simhash, token_counts, tokens
 from starling.llm.tables import connected_components
 from starling.llm.tokens import WordEncoder, tokenizer_path
 
@@ -120,6 +121,17 @@ def test_ids_equal_the_library(spark):
         assert np.frombuffer(words.encode(text), "<u4").tolist() == want, text
 
 
+def test_ids_of_blocks_equal_the_library(monkeypatch):
+    monkeypatch.setattr(tokens, "BLOCK_BYTES", 500)
+    path = tokenizer_path("word_bpe_49k.json")
+    words, library = WordEncoder(path), Tokenizer.from_file(path)
+    texts = [*ODD, "Él comió ñandú, ÀÉÎ Œuvre straße Žluťoučký İstanbul ŉa ǅ e\u0301te\u0301 ªº µm ſo ĸ"] * 3
+    texts += [tokens.LETTERS, " ".join(tokens.LETTERS), *map("x{}y.".format, tokens.LETTERS)]
+    found = [ids[a:b].tolist() for ids, starts in words.encode_blocks(pa.array(["", *texts]).slice(1))
+             for a, b in zip(starts, starts[1:])]
+    assert found == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("chunk, overlap", [(64, 4), (200, 16), (1000, 32)])
 def test_spliced_counts_equal_whole_encoding(chunk, overlap):
     library = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
