@@ -13,7 +13,6 @@ are calibrated on labelled documents.
 from __future__ import annotations
 
 import string
-from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -30,9 +29,10 @@ from starling.llm.features import descend, held_out, in_blocks, pick_rows
 PER_CLASS, SAMPLE_BYTES = 1500, 1 << 14
 #: Words in a window, and bytes that a window must shrink by to count.
 WINDOW, GAIN = 32, 2
-ORDINARY_BYTES, TOXIC_BYTES = 8192, 4096
-#: Least share of the toxic documents that a word of their dictionary occurs in.
-MIN_SHARE = 0.025
+ORDINARY_BYTES = 8192
+#: A telling word occurs in so many toxic documents at least, so many times as often as in
+#: ordinary ones, and is so improbable if both classes used it alike.
+LEAST_DOCUMENTS, TIMES_AS_OFTEN, MAX_CHANCE = 4, 20, 1e-3
 LEVEL = 3
 SIGNS = string.punctuation.encode()
 
@@ -89,31 +89,71 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.measures(texts) @ self.weights, -30, 30)))
 
 
-def fit_toxicity_model(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
-    """Train both dictionaries on one half of the documents and calibrate on the other.
+def _learned() -> Column:
+    """True for the documents that words are counted in; the others are for calibration."""
+    return F.crc32(F.col("doc_id").cast("string")) % 8 != 0
 
-    The toxic dictionary holds the words that several toxic documents share
-    and ordinary ones hardly have, the most shared last, where references to
-    them are shortest.  Without both classes every score is the
-    share of toxic documents.
+
+def telling_words(documents: DataFrame, labels: DataFrame) -> bytes:
+    """Codes of the words that toxic documents share and ordinary ones hardly have.
+
+    Every labelled document of ``documents`` counts with its whole text, near
+    copies as one.  What a word needs doesn't depend on how many toxic
+    documents there are without it, so the wording of a small language counts
+    like that of a large one.  The most shared words stand last, where
+    references to them are shortest.
+    """
+    @F.arrow_udf("struct<sketch: long, codes: array<long>>")
+    def read(texts: pa.Array) -> pa.Array:
+        sketches, found = [], []
+        for text in (t for block in in_blocks(texts) for t in block):
+            codes = np.frombuffer(_codes(_words(text)), ">u8").astype(np.uint64)
+            # Near copies share nearly all pairs of words, so mostly also the least one.
+            pairs = (codes[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ codes[1:]
+            sketches.append((pairs if len(pairs) else codes).min(initial=np.uint64(2**64 - 1)))
+            found.append(np.unique(codes))
+        ends = np.cumsum([0, *map(len, found)])
+        codes = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
+        return pa.StructArray.from_arrays(
+            [pa.array(np.array(sketches, np.uint64).view(np.int64)),
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes))],
+            ["sketch", "codes"])
+
+    known = (labels.where(F.col("toxic").isNotNull() & ~held_out() & _learned())
+             .select("doc_id", (F.col("toxic") == 1).cast("long").alias("toxic")))
+    toxic, ordinary = known.agg(F.coalesce(F.sum("toxic"), F.lit(0)),
+                                F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
+    if not toxic or not ordinary:
+        return b""
+    n, usual, share = F.col("n"), F.col("usual"), toxic / (toxic + ordinary)
+    # Chernoff's bound on the chance of n or more toxic documents among n + usual.
+    chance = (n * F.log(n / (n + usual) / share) + F.when(
+        usual > 0, usual * F.log(usual / (n + usual) / (1 - share))).otherwise(0))
+    rows = (documents.where(~held_out() & _learned()).select("doc_id", read("text").alias("read"))
+            .join(known, "doc_id").groupBy("read.sketch", "toxic")
+            .agg(F.min_by("read.codes", "doc_id").alias("codes"))
+            .select(F.explode("codes").alias("code"), "toxic")
+            .groupBy("code").agg(F.sum("toxic").alias("n"), F.sum(1 - F.col("toxic")).alias("usual"))
+            .where((n >= LEAST_DOCUMENTS) & (n * ordinary > TIMES_AS_OFTEN * usual * toxic))
+            .where(chance > -np.log(MAX_CHANCE)).select("n", "code").toArrow()
+            .sort_by([("n", "ascending"), ("code", "ascending")]))
+    return rows["code"].to_numpy().astype(">i8").tobytes()
+
+
+def fit_toxicity_model(texts: list[str], toxic: np.ndarray, learn: np.ndarray,
+                       telling: bytes) -> ToxicityModel:
+    """Train the ordinary dictionary on the documents to ``learn`` from, calibrate on the others.
+
+    ``telling`` is the toxic dictionary.  Without both classes every score is
+    the share of toxic documents.
     """
-    toxic = np.asarray(toxic, bool)
+    toxic, learn = np.asarray(toxic, bool), np.asarray(learn, bool)
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     nothing = ToxicityModel(b"", b"", np.array([0, 0, np.log(share / (1 - share))]))
     if toxic.all() or not toxic.any():
         return nothing
-    words = [_words(t) for t in texts]
-    learn = np.zeros(len(toxic), bool)
-    for label in (False, True):
-        learn[np.flatnonzero(toxic == label)[::2]] = True
-    usual = Counter(w for i in np.flatnonzero(~toxic & learn) for w in set(words[i]))
-    shared = Counter(w for i in np.flatnonzero(toxic & learn) for w in set(words[i]))
-    rate = (toxic & learn).sum() / max(1, (~toxic & learn).sum())
-    least = max(4, MIN_SHARE * (toxic & learn).sum())
-    telling = sorted((n, w) for w, n in shared.items() if n >= least and n > 20 * usual[w] * rate)
-    plain = [v for i in np.flatnonzero(~toxic & learn) for v in _windows(words[i])]
-    model = ToxicityModel(_dictionary(plain, ORDINARY_BYTES),
-                          _codes(w for _, w in telling)[-TOXIC_BYTES:], np.zeros(3))
+    plain = [v for i in np.flatnonzero(~toxic & learn) for v in _windows(_words(texts[i]))]
+    model = ToxicityModel(_dictionary(plain, ORDINARY_BYTES), telling, np.zeros(3))
     rest = np.flatnonzero(~learn)
     if not toxic[rest].any() or toxic[rest].all():
         rest = np.arange(len(toxic))
@@ -129,17 +169,21 @@ def fit_toxicity_model(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
 def train(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
     """Learn from labelled documents that are not held out.
 
-    At most ``per_class`` documents of each class are used, and of each of
-    these the first ``SAMPLE_BYTES`` characters.  This bounds what is sent to
-    the Spark driver; scoring reads whole texts.
+    Telling words are counted in all of them.  The ordinary dictionary and
+    the calibration use at most ``per_class`` documents of each class, and of
+    each of these the first ``SAMPLE_BYTES`` characters.  This bounds what is
+    sent to the Spark driver; scoring reads whole texts.
     """
     picked = pick_rows(labels.where(~held_out()), "toxic", per_class)
-    rows = (documents.select("doc_id", "text")
+    rows = (documents.select("doc_id", "text", _learned().alias("learn"))
             .join(F.broadcast(picked), F.col("doc_id") == F.col("pick_id"))
-            .select("pick_id", "pick_label", F.left("text", F.lit(SAMPLE_BYTES)).alias("sample"))
+            .select("pick_id", "pick_label", "learn",
+                    F.left("text", F.lit(SAMPLE_BYTES)).alias("sample"))
             .toArrow().sort_by([("pick_id", "ascending")]))
     return fit_toxicity_model(rows["sample"].to_pylist(),
-                              np.array(rows["pick_label"].to_pylist(), float) == 1)
+                              np.array(rows["pick_label"].to_pylist(), float) == 1,
+                              np.array(rows["learn"].to_pylist(), bool),
+                              telling_words(documents, labels))
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: str = "text") -> Column:

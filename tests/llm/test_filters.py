@@ -112,6 +112,29 @@ def test_toxic_documents_are_found_and_clean_ones_left_alone(spark):
     assert one_class.where("predicted = 1").count() == 0
 
 
+def test_toxic_wording_of_a_small_language_is_learned(spark):
+    # The abusive words are made up for the test.
+    rows = []
+    for i in range(2000):
+        lang = "fr" if i % 20 == 0 else "en"
+        toxic = i % 10 in (1, 2, 3) or i % 100 == 0
+        word = {"fr": "vilgrognard", "en": "blorgface"}[lang] if toxic else ""
+        rows.append((i, f"{_text(lang, 20, i)} {word} {_text(lang, 20, -i)} {word}", int(toxic), lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
+    got = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(
+        docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).where("held_out").collect()}
+    small = [got[i] for i, _, toxic, lang in rows if i in got and toxic and lang == "fr"]
+    assert small and all(small)
+    assert not any(got[i] for i, _, toxic, _ in rows if i in got and not toxic)
+
+
+def test_words_of_one_copied_document_tell_nothing(spark):
+    rows = [(i, f"{_text('en', 40, i)} w{i}", 0) for i in range(300)]
+    rows += [(i, f"{_text('en', 40, -1)} onlyhere {_text('en', 40, -2)}", 1) for i in range(300, 360)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert toxicity.telling_words(docs, docs) == b""
+
+
 @pytest.mark.parametrize("text, want", [
     ("Words first\nLicensed under the Apache License, Version 2.0.\nAnd more.", ["Apache-2.0"]),
     ("# Released under the\n# MIT License.", ["MIT"]),
