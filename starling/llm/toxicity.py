@@ -141,15 +141,17 @@ def telling_words(documents: DataFrame, labels: DataFrame) -> bytes:
 
 
 def fit_toxicity_model(texts: list[str], toxic: np.ndarray, learn: np.ndarray,
-                       telling: bytes) -> ToxicityModel:
+                       telling: bytes, share: float | None = None) -> ToxicityModel:
     """Train the ordinary dictionary on the documents to ``learn`` from, calibrate on the others.
 
-    ``telling`` is the toxic dictionary.  Without both classes every score is
-    the share of toxic documents.
+    ``telling`` is the toxic dictionary.  ``share`` is that of toxic documents
+    among all labelled ones; both classes are weighted to it, so a score means
+    the same however many of each were sampled.  Without both classes every
+    score is the share of toxic documents.
     """
     toxic, learn = np.asarray(toxic, bool), np.asarray(learn, bool)
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    nothing = ToxicityModel(b"", b"", np.array([0, 0, np.log(share / (1 - share))]))
+    smooth = (toxic.sum() + 0.5) / (len(toxic) + 1)
+    nothing = ToxicityModel(b"", b"", np.array([0, 0, np.log(smooth / (1 - smooth))]))
     if toxic.all() or not toxic.any():
         return nothing
     plain = [v for i in np.flatnonzero(~toxic & learn) for v in _windows(_words(texts[i]))]
@@ -158,10 +160,12 @@ def fit_toxicity_model(texts: list[str], toxic: np.ndarray, learn: np.ndarray,
     if not toxic[rest].any() or toxic[rest].all():
         rest = np.arange(len(toxic))
     x, y = model.measures(texts[i] for i in rest), toxic[rest].astype(float)
+    share = toxic.mean() if share is None else share
+    weight = np.where(y == 1, share / y.sum(), (1 - share) / (1 - y).sum())
 
     def gradient(w: np.ndarray) -> np.ndarray:
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        return x.T @ (p - y) / len(y) + 1e-3 * w * [1, 1, 0]
+        return x.T @ (weight * (p - y)) + 1e-3 * w * [1, 1, 0]
 
     return ToxicityModel(model.ordinary, model.toxic, descend(gradient, np.zeros(3), 800, 0.2))
 
@@ -174,7 +178,9 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -
     each of these the first ``SAMPLE_BYTES`` characters.  This bounds what is
     sent to the Spark driver; scoring reads whole texts.
     """
-    picked = pick_rows(labels.where(~held_out()), "toxic", per_class)
+    known = labels.where(~held_out())
+    share = known.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0]
+    picked = pick_rows(known, "toxic", per_class)
     rows = (documents.select("doc_id", "text", _learned().alias("learn"))
             .join(F.broadcast(picked), F.col("doc_id") == F.col("pick_id"))
             .select("pick_id", "pick_label", "learn",
@@ -183,7 +189,7 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -
     return fit_toxicity_model(rows["sample"].to_pylist(),
                               np.array(rows["pick_label"].to_pylist(), float) == 1,
                               np.array(rows["learn"].to_pylist(), bool),
-                              telling_words(documents, labels))
+                              telling_words(documents, labels), share)
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: str = "text") -> Column:

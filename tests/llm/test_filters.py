@@ -135,6 +135,13 @@ def test_words_of_one_copied_document_tell_nothing(spark):
     assert toxicity.telling_words(docs, docs) == b""
 
 
+def test_toxic_share_doesnt_follow_the_size_of_the_sample(spark):
+    docs = spark.createDataFrame([(i, _text("en", 40, i), int(i % 10 == 0)) for i in range(600)],
+                                 "doc_id long, text string, toxic int")
+    model = toxicity.train(docs, docs, per_class=40)
+    assert np.abs(model.score([_text("en", 40, i) for i in range(9)]) - 0.1).max() < 0.05
+
+
 @pytest.mark.parametrize("text, want", [
     ("Words first\nLicensed under the Apache License, Version 2.0.\nAnd more.", ["Apache-2.0"]),
     ("# Released under the\n# MIT License.", ["MIT"]),
