@@ -156,6 +156,49 @@ def test_licences_by_sentences(spark, text, want):
     assert row["licenses"] == want
 
 
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+
+def test_licences_of_standard_headers(spark):
+    cases = [(mark + text.replace("\n", f"\n{mark}"), [name], 0) for mark in ("", "# ", "// ", " * ", "-- ")
+             for text, name in ((APACHE, "Apache-2.0"), (GPL, "GPL-3.0-or-later"), (MPL, "MPL-2.0"))]
+    cases += [
+        ("# Licensed under the MIT License\n# Copyright 2020 Foo", ["MIT"], 0),
+        ("This project is licensed under the MIT License - see the LICENSE file", ["MIT"], 0),
+        ("/* SPDX-License-Identifier: Apache-2.0 */\nint x;", ["Apache-2.0"], 0),
+        ("// SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR MIT\nand more",
+         ["GPL-2.0-or-later", "MIT"], 0),
+        ("SPDX-License-Identifier: Made-Up-1.0", [], 1),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.",
+         ["Apache-2.0", "MIT"], 0),
+        ("Many compare the GPL and the MIT license.", [], 0),
+        ("Licensed under the Apache License, Version 1.1", [], 1),
+        ("Licensed under the GNU GPL v2 or later", ["GPL-2.0-or-later"], 0),
+        ("Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License",
+         ["CC-BY-NC-SA"], 0),
+        ("Licensed under a Creative Commons Attribution 4.0 International License", ["CC-BY"], 0)]
+    docs = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "doc_id long, text string")
+    got = {r["doc_id"]: (r["licenses"], r["unknown"]) for r in licenses.scan_licenses(docs).collect()}
+    assert [(c[0], *got[i]) for i, c in enumerate(cases)] == cases
+
+
 def test_a_rule_needs_its_sentences_in_order(spark):
     names = ["bsd-source", "bsd-grant", "bsd-source", "bsd-binary", "mit-grant"]
     from pyspark.sql import functions as F
