@@ -43,18 +43,21 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -50, 50)))
 
 
-def fit_grade_model(x: np.ndarray, grade: np.ndarray, penalty: float = 1e-5) -> GradeModel:
+def fit_grade_model(x: np.ndarray, grade: np.ndarray, rated: dict[float, int] | None = None,
+                    penalty: float = 1e-5) -> GradeModel:
     """Fit weights and thresholds together by the likelihood of the given grades.
 
     The thresholds are kept in order by fitting the logarithms of the gaps
     between them.  Grades count alike, and the thresholds are then moved to
-    the shares that the grades have among the rated documents.
+    the shares that the grades have among all rated documents.  ``rated`` is
+    the number of these by grade; without it, ``grade`` holds all of them.
     """
     grades, k = np.unique(np.asarray(grade, float), return_inverse=True)
     steps = len(grades) - 1
     if steps < 1:
         return GradeModel(grades, np.zeros(x.shape[1], np.float32), np.zeros(0))
-    share = np.bincount(k) / len(k)
+    number = np.array([rated[g] for g in grades]) if rated else np.bincount(k)
+    share = number / number.sum()
     weight = (1 / np.bincount(k))[k] / len(grades)
     dims = x.shape[1]
 
@@ -95,10 +98,14 @@ def ratings(labels: DataFrame) -> DataFrame:
 def train(documents: DataFrame, graded: DataFrame, per_grade: int = PER_GRADE) -> GradeModel:
     """Learn from ``graded(doc_id, grade)`` rows that are not held out.
 
-    At most ``per_grade`` documents of each grade are used.
+    At most ``per_grade`` documents of each grade are used for the weights.
+    All rows count for the shares of the grades, so a probability means the
+    same at every size of the input.
     """
-    picked = pick_rows(graded.where(~held_out()), "grade", per_grade)
-    return fit_grade_model(*training_vectors(documents, picked, DIMS, ORDERS))
+    known = graded.where(~held_out() & F.col("grade").isNotNull())
+    rated = {float(grade): n for grade, n in known.groupBy("grade").count().collect()}
+    picked = pick_rows(known, "grade", per_grade)
+    return fit_grade_model(*training_vectors(documents, picked, DIMS, ORDERS), rated)
 
 
 def predict(spark: SparkSession, model: GradeModel, text: str = "text",

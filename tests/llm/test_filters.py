@@ -83,6 +83,14 @@ def test_ordinal_grades_follow_the_ratings(spark):
     assert got[900]["tail_probability"] == got[901]["tail_probability"] == 0
 
 
+def test_grade_shares_dont_follow_the_size_of_the_sample(spark):
+    docs = spark.createDataFrame([(i, _text("en", 40, i), int(i % 10 > 0)) for i in range(600)],
+                                 "doc_id long, text string, grade int")
+    model = quality_classifier.train(docs, docs.select("doc_id", "grade"), per_grade=40)
+    unseen = model.tails([_text("en", 40, i) for i in range(1000, 1200)])
+    assert np.median(unseen) > 0.8
+
+
 def test_grades_without_ratings(spark, documents):
     none = spark.createDataFrame([], "doc_id long, grade int")
     rows = quality_classifier.grade_documents(documents, none).collect()
