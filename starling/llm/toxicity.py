@@ -1,7 +1,7 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained: one on ordinary text, one on what
-toxic documents say beside it.  Windows of a document are compressed with the
+There are two zstandard dictionaries: one is trained on ordinary text, the
+other lists the words that tell toxic documents from ordinary ones.  Windows of a document are compressed with the
 ordinary dictionary alone and with both.  Text that only the toxic dictionary
 knows gets shorter with it; ordinary text does not.  Words enter the windows
 as codes of equal length, so only whole words match and long ones count no
