@@ -198,8 +198,10 @@ def token_pieces(documents: DataFrame, tokenizer: str | None = None, size: int =
             [pa.array(c, k) for c, k, _ in zip(columns, kinds, names)], names)
         return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), flat)
 
+    # Every text has a piece.  The outer form spares a filter for empty lists,
+    # for which Spark would run the tokenizer a second time.
     return (documents.select("doc_id", pieces("text").alias("pieces"))
-            .select("doc_id", F.inline("pieces")))
+            .select("doc_id", F.inline_outer("pieces")))
 
 
 def place_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
