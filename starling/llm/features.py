@@ -82,11 +82,19 @@ def pick_rows(labelled: DataFrame, label: str, per_label: int, doc_id: str = "do
     """At most ``per_label`` documents of each label, in the order of a hash of their ids.
 
     The choice depends only on the ids, so a rerun learns from the same rows.
-    Spark limits each label within every task before it shuffles.
+    Of a frequent label, only ids below a cut of the hash are ranked.  The cut
+    follows from the label's count and leaves about as many as are wanted, so
+    no task gets more, however many rows a label has.
     """
+    known = labelled.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull()).select(
+        F.col(doc_id).alias("pick_id"), F.col(label).alias("pick_label")).distinct()
+    counts = known.groupBy(F.col("pick_label").alias("of_label")).agg(F.count(F.lit(1)).alias("rows"))
+    place = F.xxhash64("pick_id").cast("double") / 2.0 ** 64 + 0.5
+    # Six standard deviations above the mean, so hardly ever too few ids are left.
+    enough = per_label + 6 * per_label ** 0.5 + 36
     order = Window.partitionBy("pick_label").orderBy(F.xxhash64("pick_id"), "pick_id")
-    return (labelled.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull())
-            .select(F.col(doc_id).alias("pick_id"), F.col(label).alias("pick_label"))
+    return (known.join(counts, F.col("pick_label") == F.col("of_label"))
+            .where(place * F.col("rows") <= enough)
             .withColumn("pick_rank", F.row_number().over(order))
             .where(F.col("pick_rank") <= per_label).select("pick_id", "pick_label"))
 

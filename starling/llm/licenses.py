@@ -71,10 +71,11 @@ SPDX |= {old: f"{old.rstrip('+').upper()}-{'or-later' if old[-1] == '+' else 'on
          for kind in ("gpl-2.0", "gpl-3.0", "lgpl-2.0", "lgpl-2.1", "lgpl-3.0", "agpl-3.0")
          for old in (kind, kind + "+")}
 #: The expression of a tag.  What follows "and" or "or" must look like a licence's name,
-#: as the text after the tag may begin with these words.
+#: as the text after the tag may begin with these words.  The possessive repeat takes a
+#: list of any length without recursion.
 TAG = (r"^spdx-license-identifier:? ?(\(*[a-z0-9.+-]+\)*(?: with [a-z0-9.+-]+\)*| (?:and|or) \(*"
        r"(?:[a-z0-9]+-[a-z0-9.+-]+|mit|isc|0bsd|zlib|x11|vim|ncsa|wtfpl|openssl|postgresql|unlicense)"
-       r"(?![a-z0-9])\)*)*)")
+       r"(?![a-z0-9])\)*)*+)")
 
 #: Licences and the sentences that make them, in order; longer rules stand first.
 RULES = [
@@ -128,7 +129,8 @@ def licence_sentences(text: str | Column) -> Column:
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.,:/()+-]+", " ")
     plain = F.regexp_replace(plain, r"(?<!\d),|,(?!\d)", "")
     # Dashes and slashes that stand alone are punctuation or the marks of a comment.
-    plain = F.regexp_replace(plain, r"(?:(?<!\S)[/-]+(?!\S)| )+", " ")
+    plain = F.regexp_replace(plain, r"(?<!\S)[/-]+(?!\S)", "")
+    plain = F.regexp_replace(plain, " +", " ")
     plain = F.regexp_replace(plain, r"(?<=\() | (?=\))", "")
     plain = F.regexp_replace(plain, ALSO, "licensed under ")
     marked = F.regexp_replace(plain, f"(?<![^ (])({OPENINGS})", "\n$1")

@@ -207,6 +207,17 @@ def test_licences_of_standard_headers(spark):
     assert [(c[0], *got[i]) for i, c in enumerate(cases)] == cases
 
 
+@pytest.mark.parametrize("text, want", [
+    ("the license " + "- " * 100_000, []), ("the license" + " " * 100_000 + "x", []),
+    ("released under the MIT License. " + "-/ \n" * 100_000, ["MIT"]), ("license " + "a" * 300_000, []),
+    ("SPDX-License-Identifier: " + "MIT OR " * 100_000 + "ISC", ["ISC", "MIT"]),
+    ("Licensed under the MIT License. " * 20_000, ["MIT"]),
+    ("Neither the name of " + "x " * 100_000 + ". released under the" + " the" * 50_000, [])])
+def test_very_long_texts_have_licences(spark, text, want):
+    row = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row["licenses"] == want
+
+
 def test_a_rule_needs_its_sentences_in_order(spark):
     names = ["bsd-source", "bsd-grant", "bsd-source", "bsd-binary", "mit-grant"]
     from pyspark.sql import functions as F
