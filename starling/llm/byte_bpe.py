@@ -2,9 +2,10 @@
 
 Texts are cut into words by the tokenizer's split pattern.  A block of
 documents lists its distinct words, and each document keeps its words as
-positions in that list.  The words of all blocks meet in one shuffle, where
-every distinct word is encoded a single time.  The ids go back to the blocks
-and take their places in the documents.  Decoding joins ids with the table of
+places in that list.  The words of all blocks meet in one shuffle by their
+hash, where every distinct word is encoded a single time.  The ids go back to
+the blocks and take their places in the documents.  Words and places travel
+compressed, a bucket of a block's words as one row.  Decoding joins ids with the table of
 the tokens' bytes.
 """
 
@@ -14,11 +15,13 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +32,9 @@ from starling.llm.tables import stored
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Characters of a block of documents; a longer text is a block of its own.
-BLOCK = 1 << 22
+BLOCK = 1 << 24
+#: Characters of text whose distinct words share a bucket, on average.
+BUCKET = 1 << 25
 
 
 def ranks_path(name: str = RANKS) -> str:
@@ -45,80 +50,101 @@ def _encoding(path: str) -> tiktoken.Encoding:
                              special_tokens={})
 
 
-def split_words(documents: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Documents as positions in their block's list of distinct words.
+def _packed(numbers: np.ndarray | list[int]) -> bytes:
+    return zstandard.compress(np.asarray(numbers, np.int32).tobytes(), 1)
 
-    Returns rows of two kinds, told apart by ``word``: each distinct word of a
-    block with its ``place``, and each document with its ``places``.
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.int32)
+
+
+def split_words(documents: DataFrame, buckets: int, block: int = BLOCK) -> DataFrame:
+    """Documents as places in their block's list of distinct words.
+
+    Returns rows of two kinds.  A document has its ``doc_id`` and the
+    ``places`` of its words in turn.  A bucket has the block's ``words`` of
+    one hash, with their lengths, and the steps between their ``places``.
     """
-    schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("places", pa.list_(pa.int32())),
-                        ("place", pa.int32()), ("word", pa.string())])
+    names = ["block", "doc_id", "places", "bucket", "words", "lengths"]
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.binary()]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, task = regex.compile(PATTERN).findall, TaskContext.get().partitionId() << 32
-        number, ids, texts, known, size = 0, [], [], {}, 0
-
-        def rows() -> pa.RecordBatch:
-            n, words = len(ids), list(known)
-            return pa.RecordBatch.from_arrays([
-                pa.array([task + number] * (n + len(words)), pa.int64()),
-                pa.array(ids + [None] * len(words), pa.int64()),
-                pa.array(texts + [None] * len(words), pa.list_(pa.int32())),
-                pa.array([None] * n + list(range(len(words))), pa.int32()),
-                pa.array([None] * n + words, pa.string())], schema=schema)
+        find, key = regex.compile(PATTERN).findall, TaskContext.get().partitionId() << 32
+        rows, known, size = [], {}, 0
+
+        def listed() -> pa.RecordBatch:
+            words = [w.encode() for w in known]
+            bucket = np.array([crc32(w) % buckets for w in words], np.int32)
+            order = np.argsort(bucket, kind="stable")
+            for at in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if words else []:
+                mine = [words[i] for i in at]
+                rows.append((key, None, _packed(np.diff(at, prepend=0)), bucket[at[0]],
+                             zstandard.compress(b"".join(mine), 1), _packed(list(map(len, mine)))))
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc, text in zip(batch.column(0), batch.column(1)):
                 text = text.as_py() or ""
-                if ids and size + len(text) > block:
-                    yield rows()
-                    number, ids, texts, known, size = number + 1, [], [], {}, 0
-                ids.append(doc)
-                texts.append(np.array([known.setdefault(w, len(known)) for w in find(text)], np.int32))
+                if rows and size + len(text) > block:
+                    yield listed()
+                    key, rows, known, size = key + 1, [], {}, 0
+                places = _packed([known.setdefault(w, len(known)) for w in find(text)])
+                rows.append((key, doc.as_py(), places, None, None, None))
                 size += len(text)
-        if ids:
-            yield rows()
+        if rows:
+            yield listed()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        split, "block long, doc_id long, places array<int>, place int, word string")
+        split, "block long, doc_id long, places binary, bucket int, words binary, lengths binary")
 
 
-def encode_words(words: DataFrame, path: str) -> DataFrame:
-    """``word, ids`` of the distinct words in ``words``."""
-    @F.arrow_udf("array<int>")
-    def encode(words: pa.Array) -> pa.Array:
-        return pa.array([_encoding(path).encode_ordinary(w) for w in words.to_pylist()], pa.list_(pa.int32()))
+def encode_buckets(words: DataFrame, path: str) -> DataFrame:
+    """Ids of the words in each bucket, every distinct word encoded once."""
+    def encode(rows: pa.Table) -> pa.Table:
+        library, known, ids, lengths = _encoding(path).encode_ordinary, {}, [], []
+        for words, size in zip(rows["words"], rows["lengths"]):
+            data, ends, found = zstandard.decompress(words.as_py()), np.cumsum(_unpacked(size.as_py())), []
+            for start, end in zip([0, *ends[:-1]], ends):
+                word = data[start:end]
+                if word not in known:
+                    known[word] = library(word.decode())
+                found.append(known[word])
+            ids.append(_packed([i for word in found for i in word]))
+            lengths.append(_packed(list(map(len, found))))
+        return pa.table({"of_block": rows["block"], "at": rows["places"], "ids": pa.array(ids, pa.binary()),
+                         "lengths": pa.array(lengths, pa.binary())})
 
-    return words.select("word").distinct().select("word", encode("word").alias("ids"))
+    return words.groupBy("bucket").applyInArrow(encode, "of_block long, at binary, ids binary, lengths binary")
 
 
-def _reassemble(documents: pa.Table, words: pa.Table) -> pa.Table:
+def _reassemble(documents: pa.Table, buckets: pa.Table) -> pa.Table:
     """Ids of a block's documents from the ids of its words."""
-    words = words.sort_by("place")["ids"].combine_chunks()
-    places = documents["places"].combine_chunks()
-    found, length = words.flatten().to_numpy(), np.diff(words.offsets.to_numpy())
-    first, word = np.cumsum(length) - length, places.flatten().to_numpy()
-    n = length[word] if len(length) else np.zeros(0, np.int64)
-    ends = np.concatenate([[0], np.cumsum(n)])
-    at = np.repeat(first[word] - ends[:-1], n) + np.arange(ends[-1]) if len(n) else np.zeros(0, np.int64)
-    starts = places.offsets.to_numpy()
-    ids = pa.ListArray.from_arrays(pa.array(ends[starts - starts[0]], pa.int32()), pa.array(found[at], pa.int32()))
-    return pa.table({"doc_id": documents["doc_id"], "ids": ids})
-
-
-def encode_documents(documents: DataFrame, ranks: str | None = None, block: int = BLOCK) -> DataFrame:
+    part = lambda name: [_unpacked(b.as_py()) for b in buckets[name]] or [np.zeros(0, np.int32)]
+    at, n = np.concatenate([np.cumsum(a) for a in part("at")]), np.concatenate(part("lengths"))
+    ids, first, length = np.concatenate(part("ids")), np.zeros(len(n), np.int64), np.zeros(len(n), np.int64)
+    first[at], length[at] = np.cumsum(n) - n, n
+    found = []
+    for places in documents["places"]:
+        word = _unpacked(places.as_py())
+        n = length[word]
+        found.append(ids[np.repeat(first[word] - np.cumsum(n) + n, n) + np.arange(n.sum())])
+    return pa.table({"doc_id": documents["doc_id"], "ids": pa.array(found, pa.list_(pa.int32()))})
+
+
+def encode_documents(documents: DataFrame, ranks: str | None = None, block: int = BLOCK,
+                     bucket: int = BUCKET) -> DataFrame:
     """``doc_id, ids`` of every document, one row per input row.
 
     The ids are those that the tokenizer's library gives for the whole text,
     without special tokens.  Null and empty texts have none.  ``ranks`` is the
     path of a file of ranks that all executors can read.
     """
-    split = stored(split_words(documents, block), "words")
-    words = split.where(F.col("word").isNotNull()).select("block", "place", "word")
-    found = words.join(encode_words(words, ranks or ranks_path()), "word").select(
-        F.col("block").alias("of_block"), "place", "ids")
-    return (split.where(F.col("word").isNull()).select("block", "doc_id", "places").groupBy("block")
-            .cogroup(found.groupBy("of_block")).applyInArrow(_reassemble, "doc_id long, ids array<int>"))
+    size = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    split = stored(split_words(documents, size // bucket + 1, block), "words")
+    words = split.where(F.col("bucket").isNotNull()).select("block", "bucket", "places", "words", "lengths")
+    return (split.where(F.col("bucket").isNull()).select("block", "doc_id", "places").groupBy("block")
+            .cogroup(encode_buckets(words, ranks or ranks_path()).groupBy("of_block"))
+            .applyInArrow(_reassemble, "doc_id long, ids array<int>"))
 
 
 def decode_ids(spark: SparkSession, ids: str | Column = "ids", ranks: str | None = None) -> Column:
@@ -128,20 +154,18 @@ def decode_ids(spark: SparkSession, ids: str | Column = "ids", ranks: str | None
     has it and looks ids up by position.
     """
     encoding = _encoding(ranks or ranks_path())
-    table = spark.sparkContext.broadcast([encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)])
+    table = spark.sparkContext.broadcast(
+        [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)])
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         token = table.value.__getitem__
-        return pa.array([None if i is None else b"".join(map(token, i)) for i in _lists(ids)], pa.binary())
+        return pa.array([b"".join(map(token, i.values.to_pylist())) if i.is_valid else None for i in ids],
+                        pa.binary())
 
     return decode(ids)
 
 
-def _lists(lists: pa.Array) -> Iterator[list[int] | None]:
-    return (x.as_py() for x in lists)
-
-
 def document_encodings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token ids of the ``documents`` table and the texts they decode to, as digests."""
     rows = encode_documents(spark.read.parquet(f"{source_dir}/documents.parquet"))

@@ -101,6 +101,15 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
+def _nearest(score: np.ndarray, names: np.ndarray, n: int) -> np.ndarray:
+    """Columns of the ``n`` best scores in each row, ties by the smaller name."""
+    top = np.argpartition(-score, n - 1, axis=1)[:, :n]
+    last = np.take_along_axis(score, top, 1).min(1)
+    tied = np.flatnonzero(np.isfinite(last) & ((score >= last[:, None]).sum(1) > n))
+    top[tied] = np.lexsort((names[tied], -score[tied]))[:, :n]
+    return top
+
+
 def _search_group(vectors: pa.Table, queries: pa.Table) -> pa.Table:
     """Best candidates of each query among the leaves that it visits in this group."""
     schema = pa.schema([("query", pa.int64()), ("rep", pa.int64()), ("score", pa.float64())])
@@ -117,7 +126,7 @@ def _search_group(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         mine, rows = np.flatnonzero(leaf == at), who[what == at]
         score = np.hstack([best[rows], q[rows] @ x[mine].T])
         names = np.hstack([found[rows], np.broadcast_to(rep[mine], (len(rows), len(mine)))])
-        top = np.argpartition(-score, NEIGHBOURS, axis=1)[:, :NEIGHBOURS + 1]
+        top = _nearest(score, names, NEIGHBOURS + 1)
         best[rows] = np.take_along_axis(score, top, 1)
         found[rows] = np.take_along_axis(names, top, 1)
     row, column = np.nonzero(np.isfinite(best))
@@ -150,13 +159,12 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column) -> DataFrame:
     asking = stored(rows.where("asks").select("vec_id", "embedding").distinct().join(
         distinct, F.col("embedding") == F.col("vector")).select(F.col("vec_id").alias("query_id"), "rep"),
         "queries")
-    total, asked = distinct.count(), asking.select("rep").distinct().count()
+    total = distinct.count()
     sample = distinct.orderBy(F.xxhash64("rep"), "rep").limit(SAMPLE).select("vector").toArrow()
     x = np.array(sample["vector"].to_pylist(), float).reshape(-1, dims)
     shared = spark.sparkContext.broadcast(fit_forest(x, total) if len(x) else None)
     leaves = shared.value.leaves if len(x) else 1
     bins = 2 ** int(max(0, np.ceil(np.log2(max(1, total / GROUP_VECTORS)))))
-    blocks = asked // GROUP_QUERIES + 1
 
     @F.arrow_udf("array<long>")
     def leaf_of(vectors: pa.Array) -> pa.Array:
@@ -174,16 +182,22 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column) -> DataFrame:
         return F.floor((leaf + within) * F.lit(bins / leaves)).cast("int")
 
     within = F.pmod(F.xxhash64("rep"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    visits = stored(asking.select("rep").distinct().join(distinct.select("rep", "vector"), "rep")
+                    .select(F.col("rep").alias("query"), F.inline(visit("vector")))
+                    .withColumn("bin", F.explode(F.sequence(bin_of(F.col("leaf"), F.lit(0.0)),
+                                                            bin_of(F.col("leaf"), F.lit(1 - 1e-7)))))
+                    .groupBy("query", "tree", "bin").agg(F.collect_list("leaf").alias("leaves")), "visits")
+    # A bin's vectors are copied only if more queries visit it than fit in one group.
+    blocks = (visits.groupBy(F.col("tree").alias("of_tree"), F.col("bin").alias("of_bin")).count()
+              .withColumn("blocks", F.ceil(F.col("count") / GROUP_QUERIES).cast("int")))
+    visited = (F.col("tree") == F.col("of_tree")) & (F.col("bin") == F.col("of_bin"))
     indexed = (distinct.select("rep", "vector", F.posexplode(leaf_of("vector")).alias("tree", "leaf"))
-               .withColumn("bin", bin_of(F.col("leaf"), within))
-               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    searched = (asking.select("rep").distinct().join(distinct.select("rep", "vector"), "rep")
-                .select(F.col("rep").alias("query"), F.col("vector").alias("asked"),
-                        F.inline(visit("vector")))
-                .withColumn("bin", F.explode(F.sequence(bin_of(F.col("leaf"), F.lit(0.0)),
-                                                        bin_of(F.col("leaf"), F.lit(1 - 1e-7)))))
-                .groupBy("query", "asked", "tree", "bin").agg(F.collect_list("leaf").alias("leaves"))
-                .withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int")))
+               .withColumn("bin", bin_of(F.col("leaf"), within)).join(blocks, visited)
+               .select("rep", "vector", "tree", "leaf", "bin",
+                       F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
+    searched = (visits.join(blocks, visited).join(distinct.select("rep", "vector"), F.col("query") == F.col("rep"))
+                .select("query", F.col("vector").alias("asked"), "tree", "bin", "leaves",
+                        F.pmod(F.xxhash64("query"), F.col("blocks")).cast("int").alias("block")))
     key = ["tree", "bin", "block"]
     found = (indexed.groupBy(*key).cogroup(searched.groupBy(*key))
              .applyInArrow(_search_group, "query long, rep long, score double")

@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.features import in_blocks
@@ -162,6 +162,27 @@ def fingerprint_links(prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     return groups.select("prints").mapInArrow(compare, "a long, b long")
 
 
+def _row_key(documents: DataFrame) -> Column:
+    """What tells a document's row from others: rows with equal keys are copies of each other."""
+    doc, text = documents["doc_id"], documents["text"]
+    return F.struct(doc.isNull().alias("unnamed"), doc.alias("doc_id"), F.xxhash64(text).alias("text"))
+
+
+def _grouped(documents: DataFrame, words: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Key and fingerprint of every row, and the group's root of every fingerprint."""
+    @F.arrow_udf("long")
+    def prints_of(texts: pa.Array) -> pa.Array:
+        found = [fingerprint(t, words) for block in in_blocks(texts) for t in block]
+        return pa.array(np.array(found, np.uint64).view(np.int64))
+
+    prints = stored(documents.select(_row_key(documents).alias("key"), prints_of("text").alias("print")),
+                    "fingerprints")
+    firsts = prints.groupBy("print").agg(F.min("key").alias("first"))
+    roots = connected_components(fingerprint_links(firsts.select("print"), radius))
+    return prints, (firsts.join(roots, F.col("print") == F.col("node"), "left")
+                    .select("print", "first", F.coalesce("root", "print").alias("root")))
+
+
 def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS,
                           radius: int = MAX_BITS) -> DataFrame:
     """Fingerprint and group of every document, one row per input row.
@@ -169,31 +190,27 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS,
     Returns ``doc_id, fingerprint, component_id``: 16 hex digits, and the
     least document id that can be reached over links.  Null texts count as
     empty; all texts without a word share fingerprint 0 and so one group.
-    Rows that repeat a document id get the same group.
+    Rows that repeat a document id get the same group if their texts are near.
     """
-    @F.arrow_udf("long")
-    def prints_of(texts: pa.Array) -> pa.Array:
-        found = [fingerprint(t, words) for block in in_blocks(texts) for t in block]
-        return pa.array(np.array(found, np.uint64).view(np.int64))
-
-    prints = stored(documents.select("doc_id", prints_of("text").alias("print")), "fingerprints")
-    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(fingerprint_links(firsts.select("print"), radius))
-    grouped = (firsts.join(roots, F.col("print") == F.col("node"), "left")
-               .select("print", "first_id", F.coalesce("root", "print").alias("root")))
-    least = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    prints, grouped = _grouped(documents, words, radius)
+    least = grouped.groupBy("root").agg(F.min("first")["doc_id"].alias("component_id"))
     groups = grouped.join(least, "root").select("print", "component_id")
     return prints.join(groups, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+        "key.doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS,
                          radius: int = MAX_BITS) -> DataFrame:
-    """One document of each near-duplicate group, the one with the least id."""
-    surplus = (near_duplicate_groups(documents, words, radius)
-               .where(F.col("doc_id") != F.col("component_id"))
-               .select(F.col("doc_id").alias("surplus_id")).distinct())
-    return documents.join(surplus, documents["doc_id"] == surplus["surplus_id"], "left_anti")
+    """One document of each near-duplicate group: the one with the least id.
+
+    Documents without an id stay only where their group has no other.  Of
+    repeated rows one stays.
+    """
+    grouped = _grouped(documents, words, radius)[1]
+    kept = grouped.groupBy("root").agg(F.min("first").alias("kept")).select("kept")
+    keyed = documents.select(_row_key(documents).alias("key"), F.struct(*documents.columns).alias("row"))
+    return (keyed.join(kept, F.col("key") == F.col("kept"), "left_semi")
+            .dropDuplicates(["key"]).select("row.*"))
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Toxicity by compression distance.
 
 There are two zstandard dictionaries: one is trained on ordinary text, the
-other lists the words that tell toxic documents from ordinary ones.  Windows of a document are compressed with the
-ordinary dictionary alone and with both.  Text that only the toxic dictionary
-knows gets shorter with it; ordinary text does not.  Words enter the windows
+other lists the words that tell toxic documents from ordinary ones.  Windows
+of a document are compressed with the ordinary dictionary alone and with both.
+Text that only the toxic dictionary knows gets shorter with it; ordinary text
+does not.  Words enter the windows
 as codes of equal length, so only whole words match and long ones count no
 more than short ones.  How often and how much
 the windows of a document shrink is turned into a score by thresholds that
@@ -24,9 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.features import descend, held_out, in_blocks, pick_rows
+from starling.llm.tables import stored
 
-#: Most labelled documents per class that are learned from, and bytes of each.
-PER_CLASS, SAMPLE_BYTES = 1500, 1 << 14
+#: Most labelled documents per class that are learned from, each with its whole text.
+PER_CLASS = 4000
+#: Windows of an ordinary document that the ordinary dictionary may learn from.
+SAMPLED_WINDOWS = 48
 #: Words in a window, and bytes that a window must shrink by to count.
 WINDOW, GAIN = 32, 2
 ORDINARY_BYTES = 8192
@@ -75,7 +79,8 @@ class ToxicityModel:
     def measures(self, texts: Iterable[str | None]) -> np.ndarray:
         """Bytes saved by the toxic dictionary, in all and per window, as logarithms."""
         plain = _compressor(self.ordinary or b" ").compress
-        both = _compressor((self.ordinary or b" ") + self.toxic).compress
+        # The library doesn't find the last bytes of a dictionary, so no word stands there.
+        both = _compressor((self.ordinary or b" ") + self.toxic + bytes(16)).compress
         rows = []
         for text in texts:
             saved = n = 0
@@ -140,56 +145,66 @@ def telling_words(documents: DataFrame, labels: DataFrame) -> bytes:
     return rows["code"].to_numpy().astype(">i8").tobytes()
 
 
-def fit_toxicity_model(texts: list[str], toxic: np.ndarray, learn: np.ndarray,
-                       telling: bytes, share: float | None = None) -> ToxicityModel:
-    """Train the ordinary dictionary on the documents to ``learn`` from, calibrate on the others.
+def _sampled_windows(texts: pa.Array) -> pa.Array:
+    """Windows of each text, evenly spread from its beginning to its end."""
+    found = []
+    for text in (t for block in in_blocks(texts) for t in block):
+        windows = list(_windows(_words(text)))
+        at = np.linspace(0, len(windows) - 1, min(SAMPLED_WINDOWS, len(windows))).astype(int)
+        found.append([windows[i] for i in at])
+    return pa.array(found, pa.list_(pa.binary()))
 
-    ``telling`` is the toxic dictionary.  ``share`` is that of toxic documents
-    among all labelled ones; both classes are weighted to it, so a score means
-    the same however many of each were sampled.  Without both classes every
-    score is the share of toxic documents.
+
+def calibrate(measures: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """Weights of the measures, by logistic regression on both classes.
+
+    ``share`` is that of toxic documents among all labelled ones.  The classes
+    are weighted to it, so a score means the same however many were sampled.
     """
-    toxic, learn = np.asarray(toxic, bool), np.asarray(learn, bool)
-    smooth = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    nothing = ToxicityModel(b"", b"", np.array([0, 0, np.log(smooth / (1 - smooth))]))
-    if toxic.all() or not toxic.any():
-        return nothing
-    plain = [v for i in np.flatnonzero(~toxic & learn) for v in _windows(_words(texts[i]))]
-    model = ToxicityModel(_dictionary(plain, ORDINARY_BYTES), telling, np.zeros(3))
-    rest = np.flatnonzero(~learn)
-    if not toxic[rest].any() or toxic[rest].all():
-        rest = np.arange(len(toxic))
-    x, y = model.measures(texts[i] for i in rest), toxic[rest].astype(float)
-    share = toxic.mean() if share is None else share
-    weight = np.where(y == 1, share / y.sum(), (1 - share) / (1 - y).sum())
+    weight = np.where(toxic == 1, share / toxic.sum(), (1 - share) / (1 - toxic).sum())
 
     def gradient(w: np.ndarray) -> np.ndarray:
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        return x.T @ (weight * (p - y)) + 1e-3 * w * [1, 1, 0]
+        p = 1 / (1 + np.exp(-np.clip(measures @ w, -30, 30)))
+        return measures.T @ (weight * (p - toxic)) + 1e-3 * w * [1, 1, 0]
 
-    return ToxicityModel(model.ordinary, model.toxic, descend(gradient, np.zeros(3), 800, 0.2))
+    return descend(gradient, np.zeros(3), 800, 0.2)
 
 
 def train(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
     """Learn from labelled documents that are not held out.
 
-    Telling words are counted in all of them.  The ordinary dictionary and
-    the calibration use at most ``per_class`` documents of each class, and of
-    each of these the first ``SAMPLE_BYTES`` characters.  This bounds what is
-    sent to the Spark driver; scoring reads whole texts.
+    At most ``per_class`` documents of each class are used, with their whole
+    texts.  One part gives the words and the ordinary dictionary, the other
+    the calibration.  Texts are read in Spark tasks; the driver gets telling
+    words, some windows and the measures.  Without both classes every score is
+    the share of toxic documents.
     """
-    known = labels.where(~held_out())
-    share = known.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0]
-    picked = pick_rows(known, "toxic", per_class)
-    rows = (documents.select("doc_id", "text", _learned().alias("learn"))
-            .join(F.broadcast(picked), F.col("doc_id") == F.col("pick_id"))
-            .select("pick_id", "pick_label", "learn",
-                    F.left("text", F.lit(SAMPLE_BYTES)).alias("sample"))
-            .toArrow().sort_by([("pick_id", "ascending")]))
-    return fit_toxicity_model(rows["sample"].to_pylist(),
-                              np.array(rows["pick_label"].to_pylist(), float) == 1,
-                              np.array(rows["learn"].to_pylist(), bool),
-                              telling_words(documents, labels), share)
+    known = labels.where(~held_out() & F.col("toxic").isNotNull())
+    rated, share = known.agg(F.count(F.lit(1)), F.avg((F.col("toxic") == 1).cast("int"))).first()
+    texts = stored(documents.select("doc_id", "text").join(
+        F.broadcast(pick_rows(known, "toxic", per_class)), F.col("doc_id") == F.col("pick_id"))
+        .select("doc_id", "text", (F.col("pick_label") == 1).cast("int").alias("toxic")), "labelled")
+    both = lambda rows: rows.select("toxic").distinct().count() == 2
+    if not both(texts):
+        smooth = ((share or 0) * rated + 0.5) / (rated + 1)
+        return ToxicityModel(b"", b"", np.array([0, 0, np.log(smooth / (1 - smooth))]))
+
+    sampled = F.arrow_udf(_sampled_windows, "array<binary>")
+    windows = (texts.where(_learned() & (F.col("toxic") == 0)).select("doc_id", sampled("text").alias("windows"))
+               .toArrow().sort_by([("doc_id", "ascending")]))
+    model = ToxicityModel(_dictionary([w for row in windows["windows"].to_pylist() for w in row], ORDINARY_BYTES),
+                          telling_words(texts, texts.select("doc_id", "toxic")), np.zeros(3))
+
+    @F.arrow_udf("array<double>")
+    def measures(texts: pa.Array) -> pa.Array:
+        return pa.array([row for block in in_blocks(texts) for row in model.measures(block)],
+                        pa.list_(pa.float64()))
+
+    rest = texts.where(~_learned())
+    rows = ((rest if both(rest) else texts).select("doc_id", "toxic", measures("text").alias("measures"))
+            .toArrow().sort_by([("doc_id", "ascending")]))
+    return ToxicityModel(model.ordinary, model.toxic, calibrate(
+        np.array(rows["measures"].to_pylist()), rows["toxic"].to_numpy().astype(float), share))
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: str = "text") -> Column:
@@ -206,6 +221,7 @@ def toxicity(spark: SparkSession, model: ToxicityModel, text: str = "text") -> C
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted`` of every document, one row per input row.
 
+    Null and empty texts get the score of a text in which nothing is found.
     ``labels`` has ``doc_id`` and ``toxic``, 1 for toxic documents.
     """
     model = train(documents, labels)

@@ -24,10 +24,10 @@ def documents(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-@pytest.mark.parametrize("block", [1, 500, 1 << 22])
-def test_ids_are_those_of_the_library(documents, block):
+@pytest.mark.parametrize("block, bucket", [(1, 1 << 25), (500, 900), (1 << 24, 1000)])
+def test_ids_are_those_of_the_library(documents, block, bucket):
     library: tiktoken.Encoding = byte_bpe._encoding(byte_bpe.ranks_path())
-    got = byte_bpe.encode_documents(documents, block=block).collect()
+    got = byte_bpe.encode_documents(documents, block=block, bucket=bucket).collect()
     want = [(r["doc_id"], library.encode_ordinary(r["text"] or "")) for r in documents.collect()]
     assert sorted(map(str, want)) == sorted(str((r["doc_id"], r["ids"])) for r in got)
 

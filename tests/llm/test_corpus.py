@@ -63,10 +63,21 @@ def test_documents_are_grouped_like_by_brute_force(spark, monkeypatch):
     assert [r["component_id"] for r in rows] == [least[g] for g in root]
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == set(least.values())
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(least.values()))
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(3, text, "x"), (3, text, "x"), (3, text, "other column"), (4, text, "x"), (None, text, "x"),
+            (5, text.upper(), "x"), (7, "quite another text here", "x"), (7, text, "x"), (None, "alone", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key string")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept.collect()) == [
+        ("3", text), ("7", "quite another text here"), ("None", "alone")]
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
@@ -216,3 +227,18 @@ def test_neighbours_against_brute_force(spark):
     few = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in neighbours.nearest_vectors(few, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 5.0)]
     assert neighbours.nearest_vectors(few.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_tied_neighbours_are_those_with_the_least_ids(spark):
+    from pyspark.sql import functions as F
+    draw = np.random.default_rng(0)
+    x = draw.integers(-3, 4, (1000, 6))
+    x[1:, 0], x[0] = 1, [1, 0, 0, 0, 0, 0]     # every vector scores 1 with the first
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x.astype(float))],
+                                 "vec_id long, embedding array<double>").where(F.expr("exists(embedding, x -> x != 0)"))
+    got = neighbours.nearest_vectors(data.limit(250), F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(i, 1.0) for i in range(1, 21)]
+    score = draw.integers(0, 4, (300, 90)).astype(float)
+    names = np.array([draw.permutation(90) for _ in range(300)])
+    for row, name, top in zip(score, names, neighbours._nearest(score, names, 21)):
+        assert sorted(top) == sorted(np.lexsort((name, -row))[:21])

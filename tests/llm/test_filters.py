@@ -120,6 +120,18 @@ def test_toxic_documents_are_found_and_clean_ones_left_alone(spark):
     assert one_class.where("predicted = 1").count() == 0
 
 
+def test_toxicity_of_empty_tables_and_very_long_texts(spark):
+    # The abusive word is made up for the test.
+    rows = [(i, _text("en", 40, i) + " blorgface " * (i % 3 == 0) + _text("en", 40, -i), int(i % 3 == 0)) for i in range(200)]
+    rows += [(900, _text("en", 150_000, 1), None), (901, (_text("en", 60, 2) + " blorgface ") * 900, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = lambda d, known: toxicity.score_toxicity(d.select("doc_id", "text"), known.select("doc_id", "toxic"))
+    got = {r["doc_id"]: r["predicted"] for r in score(docs, docs).where("doc_id >= 900").collect()}
+    assert got == {900: 0, 901: 1}
+    assert score(docs.limit(0), docs).count() == 0
+    assert score(docs, docs.limit(0)).count() == 202
+
+
 def test_toxic_wording_of_a_small_language_is_learned(spark):
     # The abusive words are made up for the test.
     rows = []
