@@ -26,6 +26,7 @@ from starling.plans import (
     profiling,
     quality,
     refresh,
+    repair,
     reports,
     views,
 )
@@ -50,6 +51,8 @@ from starling.sources.storage import (
 
 
 LOG = logging.getLogger(__name__)
+#: Session note of the staging folder that the named views show.
+VIEWS_OF = "spark.starling.views"
 
 
 def staging(spark: SparkSession, source_dir: str) -> Staging:
@@ -76,6 +79,7 @@ def current_build(spark: SparkSession, source_dir: str) -> str:
         try:
             refresh.full_refresh(spark, staging(spark, source_dir), root, source)
             build = latest_build(spark, root, source)
+            follow_views(spark, source_dir, build)
         except refresh.BuildRejected as refused:
             build = latest_build(spark, root)
             if build is None:
@@ -84,6 +88,25 @@ def current_build(spark: SparkSession, source_dir: str) -> str:
     return build
 
 
+def follow_views(spark: SparkSession, source_dir: str, build: str) -> None:
+    """Point the ten named views at a new build, if they show this staging folder."""
+    if spark.conf.get(VIEWS_OF, None) == source_key(source_dir):
+        refresh.name_views(spark, staging(spark, source_dir), Warehouse.load(spark, build))
+
+
+def open_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Name the ten views over the last published build, without rebuilding; list them.
+
+    For sessions that only read: the tables are stored, the names are the session's own.
+    """
+    build = latest_build(spark, warehouse_root(spark, source_dir))
+    if build is None:
+        raise FileNotFoundError(f"nothing is published for {source_dir}; run full_refresh first")
+    spark.conf.set(VIEWS_OF, source_key(source_dir))
+    refresh.name_views(spark, staging(spark, source_dir), Warehouse.load(spark, build))
+    return spark.createDataFrame([(name,) for name in refresh.VIEW_NAMES], "view_name string")
+
+
 def candidate(spark: SparkSession, source_dir: str) -> Warehouse:
     """The build of the current staging files, published or refused, for constraint reports."""
     root, source = warehouse_root(spark, source_dir), build_source(spark, source_dir)
@@ -91,6 +114,7 @@ def candidate(spark: SparkSession, source_dir: str) -> Warehouse:
     if build is None:
         try:
             refresh.full_refresh(spark, staging(spark, source_dir), root, source)
+            follow_views(spark, source_dir, latest_build(spark, root, source))
         except refresh.BuildRejected as refused:
             LOG.warning("not published: %s", refused)
         build = latest_build(spark, root, source, shelf="written")
@@ -515,6 +539,12 @@ def staff_student_representation(spark: SparkSession, source_dir: str) -> DataFr
     return comparisons.staff_student_representation(staging(spark, source_dir))
 
 
+def comparable_districts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten districts most like each district in size and student needs."""
+    work = work_dir(spark, "peers", new_run_id())
+    return comparisons.comparable_districts(staging(spark, source_dir).enrollment, work)
+
+
 def district_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrollment, attendance, staff and spending per district and year, from current rows."""
     current = comparisons.current_staging(staging(spark, source_dir))
@@ -553,16 +583,33 @@ def stage_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild and publish the model from the staging tables in ``source_dir``."""
     root, source = warehouse_root(spark, source_dir), build_source(spark, source_dir)
-    st = staging(spark, source_dir)
-    counts = refresh.full_refresh(spark, st, root, source)
-    if spark.catalog.tableExists(refresh.VIEW_NAMES[0]):  # published views follow the new build
-        refresh.name_views(spark, st, Warehouse.load(spark, latest_build(spark, root, source)))
+    counts = refresh.full_refresh(spark, staging(spark, source_dir), root, source)
+    follow_views(spark, source_dir, latest_build(spark, root, source))
     return counts
 
 
+def repair_and_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per model table before and after damaged years, codes and labels are repaired.
+
+    The repaired staging tables and their build are stored beside the
+    published ones, which stay as they are.
+    """
+    root = f"{warehouse_root(spark, source_dir)}/repaired"
+    before = profiling.model_row_counts(spark, warehouse(spark, source_dir)).toDF("obj", "rows_before")
+    repaired = repair.repair_staging(staging(spark, source_dir), f"{root}/staging/{new_run_id()}")
+    after = refresh.full_refresh(spark, repaired, root).toDF("obj", "rows_after")
+    return before.join(after, "obj")
+
+
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the ten views over the current build (refreshed first if stale)."""
-    return refresh.publish_views(spark, staging(spark, source_dir), warehouse(spark, source_dir))
+    """Publish the ten views over the current build (refreshed first if stale).
+
+    From then on they follow every new build of this folder in the session;
+    later sessions name them with :func:`open_views`.
+    """
+    w = warehouse(spark, source_dir)
+    spark.conf.set(VIEWS_OF, source_key(source_dir))
+    return refresh.publish_views(spark, staging(spark, source_dir), w)
 
 
 def export_views(spark: SparkSession, source_dir: str) -> DataFrame:

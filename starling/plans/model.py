@@ -256,14 +256,15 @@ def _school_and_year(df: DataFrame, dims: Dimensions, code_col: str = "ORG_CODE"
 def fact_enrollment(enrollment: DataFrame, dims: Dimensions) -> DataFrame:
     """One row per staging row and grade cell with a usable head count.
 
-    Counts lose their thousands separators and are safe-cast; NULL counts
-    (blanks, markers, decimals) drop, zeros and negatives stay.
+    School and year are looked up once per staging row, before its grades
+    become rows.  Counts lose their thousands separators and are safe-cast;
+    NULL counts (blanks, markers, decimals) drop, zeros and negatives stay.
     """
-    cells = (unpivot_grades(enrollment)
+    rows = _school_and_year(enrollment.select("SY", "ORG_CODE", *GRADE_COLUMNS), dims)
+    cells = (unpivot_columns(rows, ["school_key", "date_key"], GRADE_COLUMNS, "grade_code", "enrolled_text")
              .withColumn("enrolled", clean_count("enrolled_text")).drop("enrolled_text")
              .where(F.col("enrolled").isNotNull()))
-    keyed = _school_and_year(cells, dims)
-    keyed = resolve_key(keyed, dims.grade, {"grade_code": "grade_code"}, "grade_key",
+    keyed = resolve_key(cells, dims.grade, {"grade_code": "grade_code"}, "grade_key",
                         broadcast=dims.small("grade"))
     return keyed.select("school_key", "date_key", "grade_key", "enrolled")
 

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from starling import jobs
+from starling.plans import insights
 
 
 def test_enrollment_views_agree_on_totals(spark, sf001):
@@ -81,7 +82,8 @@ def test_forecast_extends_a_straight_history(spark, sf001):
 def test_backtest_refits_each_history_without_its_last_year(spark, sf001):
     out = {r.org_code: r for r in jobs.forecast_backtest(spark, sf001).collect()}
     hist = {}
-    for r in jobs.vw_enrollment_by_school(spark, sf001).collect():
+    latest = insights.current_enrollment(jobs.staging(spark, sf001).enrollment)
+    for r in latest.collect():
         if r.school_year is not None and r.total_enrolled is not None:
             hist.setdefault(r.org_code, []).append((r.school_year, r.total_enrolled))
     assert out.keys() == {k for k, pts in hist.items() if len(pts) > 1}
