@@ -28,6 +28,7 @@ from starling.plans import (
     refresh,
     repair,
     reports,
+    versions,
     views,
 )
 from starling.plans.model import MODEL_VERSION, Warehouse, unpivot_grades as _unpivot_grades
@@ -480,6 +481,21 @@ def school_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.school_name_history(staging(spark, source_dir))
 
 
+def organization_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each organization's names with the years they were valid.
+
+    Also writes the enrollment, attendance and staffing facts with the name
+    valid in their year.
+    """
+    root, run = warehouse_root(spark, source_dir), new_run_id()
+    w = warehouse(spark, source_dir)
+    write_tables({f"{root}/named/{run}/versions": versions.organization_versions(staging(spark, source_dir))})
+    found = spark.read.parquet(f"{root}/named/{run}/versions")
+    write_tables({f"{root}/named/{run}/{name}": df
+                  for name, df in versions.facts_with_valid_names(w, found).items()})
+    return found
+
+
 def district_rollup_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each district's own total beside the sum over its schools."""
     w = warehouse(spark, source_dir)
