@@ -32,7 +32,7 @@ from starling.llm.tables import stored
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Characters of a block of documents; a longer text is a block of its own.
-BLOCK = 1 << 24
+BLOCK = 1 << 23
 #: Characters of text whose distinct words share a bucket, on average.
 BUCKET = 1 << 25
 
@@ -51,51 +51,58 @@ def _encoding(path: str) -> tiktoken.Encoding:
 
 
 def _packed(numbers: np.ndarray | list[int]) -> bytes:
-    return zstandard.compress(np.asarray(numbers, np.int32).tobytes(), 1)
+    """Compressed whole numbers, their low bytes first and then their high ones."""
+    return zstandard.compress(np.asarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.int32)
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
 def split_words(documents: DataFrame, buckets: int, block: int = BLOCK) -> DataFrame:
     """Documents as places in their block's list of distinct words.
 
-    Returns rows of two kinds.  A document has its ``doc_id`` and the
-    ``places`` of its words in turn.  A bucket has the block's ``words`` of
-    one hash, with their lengths, and the steps between their ``places``.
+    Returns rows of two kinds.  One row of a block has the ``doc_ids``, the
+    ``lengths`` of the documents in words, and the ``places`` of these words.
+    The others have the block's ``words`` of one ``bucket`` of hashes, their
+    ``lengths`` in bytes, and the steps between their ``places``.
     """
-    names = ["block", "doc_id", "places", "bucket", "words", "lengths"]
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.binary()]
+    names = ["block", "doc_ids", "bucket", "words", "lengths", "places"]
+    kinds = [pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, key = regex.compile(PATTERN).findall, TaskContext.get().partitionId() << 32
-        rows, known, size = [], {}, 0
+        ids, texts, known, size = [], [], {}, 0
 
         def listed() -> pa.RecordBatch:
-            words = [w.encode() for w in known]
+            places = np.concatenate(texts)
+            # Frequent words come first, as small numbers take less room.
+            order = np.argsort(-np.bincount(places, minlength=len(known)), kind="stable")
+            words, place = list(known), np.empty(len(known), np.int32)
+            words, place[order] = [words[i].encode() for i in order], np.arange(len(known))
+            rows = [(key, ids, None, None, _packed(list(map(len, texts))), _packed(place[places]))]
             bucket = np.array([crc32(w) % buckets for w in words], np.int32)
             order = np.argsort(bucket, kind="stable")
             for at in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if words else []:
                 mine = [words[i] for i in at]
-                rows.append((key, None, _packed(np.diff(at, prepend=0)), bucket[at[0]],
-                             zstandard.compress(b"".join(mine), 1), _packed(list(map(len, mine)))))
+                rows.append((key, None, bucket[at[0]], zstandard.compress(b"".join(mine), 1),
+                             _packed(list(map(len, mine))), _packed(np.diff(at, prepend=0))))
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1)):
                 text = text.as_py() or ""
-                if rows and size + len(text) > block:
+                if ids and size + len(text) > block:
                     yield listed()
-                    key, rows, known, size = key + 1, [], {}, 0
-                places = _packed([known.setdefault(w, len(known)) for w in find(text)])
-                rows.append((key, doc.as_py(), places, None, None, None))
+                    key, ids, texts, known, size = key + 1, [], [], {}, 0
+                ids.append(doc.as_py())
+                texts.append(np.array([known.setdefault(w, len(known)) for w in find(text)], np.int32))
                 size += len(text)
-        if rows:
+        if ids:
             yield listed()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        split, "block long, doc_id long, places binary, bucket int, words binary, lengths binary")
+        split, "block long, doc_ids array<long>, bucket int, words binary, lengths binary, places binary")
 
 
 def encode_buckets(words: DataFrame, path: str) -> DataFrame:
@@ -123,12 +130,13 @@ def _reassemble(documents: pa.Table, buckets: pa.Table) -> pa.Table:
     at, n = np.concatenate([np.cumsum(a) for a in part("at")]), np.concatenate(part("lengths"))
     ids, first, length = np.concatenate(part("ids")), np.zeros(len(n), np.int64), np.zeros(len(n), np.int64)
     first[at], length[at] = np.cumsum(n) - n, n
-    found = []
-    for places in documents["places"]:
-        word = _unpacked(places.as_py())
-        n = length[word]
-        found.append(ids[np.repeat(first[word] - np.cumsum(n) + n, n) + np.arange(n.sum())])
-    return pa.table({"doc_id": documents["doc_id"], "ids": pa.array(found, pa.list_(pa.int32()))})
+    row = documents.slice(0, 1).to_pylist()[0]
+    word, ends = _unpacked(row["places"]), np.cumsum([0, *_unpacked(row["lengths"])])
+    n = length[word]
+    found = ids[np.repeat(first[word] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+    starts = np.concatenate([[0], np.cumsum(n)])[ends]
+    return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()),
+                     "ids": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found, pa.int32()))})
 
 
 def encode_documents(documents: DataFrame, ranks: str | None = None, block: int = BLOCK,
@@ -142,7 +150,8 @@ def encode_documents(documents: DataFrame, ranks: str | None = None, block: int
     size = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     split = stored(split_words(documents, size // bucket + 1, block), "words")
     words = split.where(F.col("bucket").isNotNull()).select("block", "bucket", "places", "words", "lengths")
-    return (split.where(F.col("bucket").isNull()).select("block", "doc_id", "places").groupBy("block")
+    return (split.where(F.col("bucket").isNull()).select("block", "doc_ids", "lengths", "places")
+            .groupBy("block")
             .cogroup(encode_buckets(words, ranks or ranks_path()).groupBy("of_block"))
             .applyInArrow(_reassemble, "doc_id long, ids array<int>"))
 
