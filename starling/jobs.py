@@ -28,6 +28,7 @@ from starling.plans import (
     refresh,
     repair,
     reports,
+    suppression,
     versions,
     views,
 )
@@ -561,6 +562,11 @@ def comparable_districts(spark: SparkSession, source_dir: str) -> DataFrame:
     return comparisons.comparable_districts(staging(spark, source_dir).enrollment, work)
 
 
+def suppressed_count_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What published totals reveal of each withheld head count."""
+    return suppression.suppressed_count_bounds(staging(spark, source_dir).enrollment)
+
+
 def district_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrollment, attendance, staff and spending per district and year, from current rows."""
     current = comparisons.current_staging(staging(spark, source_dir))
