@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starling.operators.diff import stored_export_diff
 from starling.plans import (
+    attendance,
     comparisons,
     constraints,
     insights,
@@ -546,6 +547,16 @@ def attendance_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.attendance_anomalies(views.attendance_by_school(warehouse(spark, source_dir)))
 
 
+def attendance_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stretches of years in which an organization's attendance kept one level."""
+    return attendance.attendance_change_points(warehouse(spark, source_dir))
+
+
+def expected_chronic_absence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chronic absence of schools beside what their students' needs suggest."""
+    return attendance.expected_chronic_absence(staging(spark, source_dir).enrollment, warehouse(spark, source_dir))
+
+
 def grade_progression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each class of students beside itself one grade and year earlier."""
     return comparisons.grade_progression(staging(spark, source_dir).enrollment)
