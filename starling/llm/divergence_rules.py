@@ -2,8 +2,9 @@
 
 Two histograms of a document, of its character classes and of its language's
 most common words, are compared with those of all documents in the language
-by Jensen-Shannon distance.  Documents that are too short for a fair
-histogram are spared that comparison.  Counts of words, symbols, repeated
+by Jensen-Shannon distance.  The common words are counted in a few groups by
+rank: single words are too rare in a short text for a fair comparison.
+Documents that are too short even for that are spared it.  Counts of words, symbols, repeated
 lines and repeated passages come with the verdict, and plain rules on them
 go first.  Everything is a DataFrame expression.
 """
@@ -16,14 +17,16 @@ from pyspark.sql import functions as F
 from starling.llm.mixing import SPACES
 from starling.llm.tables import stored
 
-#: Common words that are compared, and candidates that are tracked to find them.
-COMMON_WORDS, TRACKED = 16, 4096
+#: Last rank of each group of common words, and candidates that are tracked to find them.
+GROUP_ENDS, TRACKED = (8, 32, 128), 16384
+#: Bits of a word's hash that tell its group: one in 512 other words passes for a common one.
+SLOT_BITS = 16
 #: Words in a passage that counts as repeated when it occurs again.
 PASSAGE = 8
 #: Least words of any kept document, and most percent of its words in repeated passages.
 MIN_WORDS, MAX_REPEATED = 20, 30
 #: Least words for a comparison, and the largest distances that are kept.
-FAIR_WORDS, MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 50, 0.28, 0.4
+FAIR_WORDS, MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 50, 0.28, 0.28
 
 
 def _left(text: Column, removed: str) -> Column:
@@ -62,6 +65,10 @@ def _repeated_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
 
 
+def _slot(word: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(word), 64 - SLOT_BITS).cast("int")
+
+
 def _measured(documents: DataFrame) -> DataFrame:
     """Counts of every document, its words and its character classes."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -87,7 +94,7 @@ def _measured(documents: DataFrame) -> DataFrame:
 def language_references(documents: DataFrame) -> DataFrame:
     """Histograms of all text in each language: one row per language.
 
-    Returns ``of_lang, everything, class_shares, common, common_shares``.  The
+    Returns ``of_lang, everything, class_shares, word_groups, common_shares``.  The
     row with ``everything`` covers all documents and serves those without a
     language.
     """
@@ -102,16 +109,23 @@ def language_references(documents: DataFrame) -> DataFrame:
         n[4].alias("chars"))
         .select("lang", "everything", _shares(F.col("classes"), F.col("chars")).alias("class_shares")))
     words = documents.select("lang", F.explode(F.split(
-        F.btrim(text, F.lit(SPACES)), "[ \\t-\\r]+")).alias("word"))
+        F.btrim(F.lower(text), F.lit(SPACES)), "[ \\t-\\r]+")).alias("word"))
+    starts = (0, *GROUP_ENDS)
+    shares = [F.aggregate(F.slice("top", start + 1, end - start), F.lit(0).cast("long"), lambda n, t: n + t["count"])
+              / F.col("total") for start, end in zip(starts, GROUP_ENDS)]
+    rank = lambda slot: F.array_position("slots", slot)
+    group = lambda slot: F.when(rank(slot) > 0, sum((rank(slot) > start).cast("int") for start in starts[:-1]))
     common = (words.rollup("lang").agg(
         F.grouping("lang").alias("everything"), F.count(F.lit(1)).alias("total"),
-        F.expr(f"approx_top_k(word, {COMMON_WORDS}, {TRACKED})").alias("top"))
+        F.expr(f"approx_top_k(word, {GROUP_ENDS[-1]}, {TRACKED})").alias("top"))
+        .withColumn("slots", F.transform("top.item", _slot))
         .select(F.col("lang").alias("l"), F.col("everything").alias("e"),
-                F.col("top.item").alias("common"),
-                F.transform("top", lambda t: t["count"] / F.col("total")).alias("common_shares")))
+                F.transform(F.sequence(F.lit(0), F.lit((1 << SLOT_BITS) - 1)), lambda slot: F.coalesce(
+                    group(slot), F.lit(0)).cast("tinyint")).alias("word_groups"),
+                F.array(*shares).alias("common_shares")))
     return (classes.join(common, F.col("lang").eqNullSafe(F.col("l"))
                          & (F.col("everything") == F.col("e")))
-            .select(F.col("lang").alias("of_lang"), "everything", "class_shares", "common",
+            .select(F.col("lang").alias("of_lang"), "everything", "class_shares", "word_groups",
                     "common_shares"))
 
 
@@ -130,15 +144,16 @@ def apply_rules(documents: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.col("n_words").cast("int") - PASSAGE),
         lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(PASSAGE)]))).otherwise(
             F.array().cast("array<bigint>"))
-    found = F.transform("common", lambda c: F.size(F.filter("hits", lambda w: w == c)))
-    others = F.col("n_words") - F.size("hits")
+    found = [F.col("n_words") - F.size(F.array_remove("groups", F.lit(g + 1).cast("tinyint")))
+             for g in range(len(GROUP_ENDS))]
+    others = F.col("n_words") - sum(found)
     rest = 1 - F.aggregate("common_shares", F.lit(0.0), lambda s, x: s + x)
     same_language = (F.col("lang").eqNullSafe(F.col("of_lang"))
                      & (F.col("everything") == F.col("lang").isNull().cast("int")))
     measured = (_measured(documents).withColumn("windows", windows)
                 .withColumn("n_repeat_words", _repeated_words(F.col("windows")).cast("long"))
                 .join(references, same_language, "left")
-                .withColumn("hits", F.filter("words", lambda w: F.array_contains("common", w))))
+                .withColumn("groups", F.transform("words", lambda w: F.get("word_groups", _slot(F.lower(w))))))
     fair = F.col("n_words") >= FAIR_WORDS
     far = ((F.col("class_distance") > MAX_CLASS_DISTANCE)
            | (F.col("word_distance") > MAX_WORD_DISTANCE))
@@ -146,7 +161,7 @@ def apply_rules(documents: DataFrame) -> DataFrame:
             .withColumn("class_distance", _divergence(_shares(F.col("classes"), F.col("n_chars")),
                                                       F.col("class_shares")))
             .withColumn("word_distance", _divergence(
-                _shares(F.concat(found, F.array(others.cast("int"))), F.col("n_words")),
+                _shares(F.array(*found, others), F.col("n_words")),
                 F.concat("common_shares", F.array(F.greatest(rest, F.lit(0.0))))))
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))

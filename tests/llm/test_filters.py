@@ -271,3 +271,39 @@ def test_rules_reject_another_distribution(spark):
     got = {r["doc_id"]: r["kept"] for r in divergence_rules.apply_rules(
         spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert not got.pop(99) and all(got.values())
+
+
+def _distance(p: list[float], q: list[float]) -> float:
+    p, q = np.array(p), np.array(q)
+    m = (p + q) / 2
+    return float(np.sqrt(sum((a[a > 0] * np.log2(a[a > 0] / m[a > 0])).sum() for a in (p, q)) / 2))
+
+
+def test_rules_reject_texts_without_their_languages_common_words(spark):
+    """Made-up texts: 40 common words make up half of each, random letters the rest."""
+    draw = random.Random(4)
+
+    def letters() -> str:
+        return "".join(draw.choices("abcdefghijklmnop", k=6))
+
+    common = {lang: [f"{lang}{letters()}" for _ in range(40)] for lang in ("xa", "yb")}
+
+    def text(lang: str) -> str:
+        return " ".join(draw.choices(common[lang], [1 / k for k in range(1, 41)])[0] if draw.random() < 0.5
+                        else letters() for _ in range(120))
+
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["xa", "yb"] * 60)]
+    rows += [(200, text("xa").upper(), "xa"), (201, text("yb"), "xa"), (202, " ".join(letters() for _ in range(120)), "xa"),
+             (203, " ".join(letters() for _ in range(40)), "xa")]                 # too short to compare
+    got = {r["doc_id"]: r for r in divergence_rules.apply_rules(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert {i for i, r in got.items() if not r["kept"]} == {201, 202}
+
+    words = {i: t.lower().split() for i, t, _ in rows}
+    counts = Counter(w for i, _, lang in rows if lang == "xa" for w in words[i])
+    ranked = [w for w, _ in counts.most_common(32)]        # ranks after these are ties
+    for i in (0, 2, 200, 201, 202):
+        shares = [[sum(c[w] for w in part) / sum(c.values()) for part in (ranked[:8], ranked[8:])]
+                  for c in (Counter(words[i]), counts)]
+        want = _distance(*[[*s, 1 - sum(s)] for s in shares])
+        assert got[i]["word_distance"] == pytest.approx(want, abs=0.06)
