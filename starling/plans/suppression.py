@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.functions.cleaning import clean_count
@@ -28,19 +28,22 @@ _LIMITS = ("of string, school_year int, role int, mask int, "
 
 def _organizations(enrollment: DataFrame) -> DataFrame:
     """The one current row of each organization and year, with its hidden grades as a bit mask."""
+    def cell(c: str) -> Column:
+        count = clean_count(c).cast("long")
+        return F.when(F.col(c).isNull(), 0).when(count >= 0, count).otherwise(-1).alias(c)
+
+    # Counts are cleaned below the aggregation, so later steps don't repeat it.
     columns = list(GRADE_COLUMNS)
     single = (current_organizations(enrollment)
               .groupBy(F.col("ORG_CODE").alias("org_code"), "school_year")
               .agg(F.count(F.lit(1)).alias("rows"),
-                   F.min(F.struct("ORG_TYPE", "DIST_CODE", "TOTAL_CNT", *columns)).alias("row"))
+                   F.min(F.struct("ORG_TYPE", "DIST_CODE", clean_count("TOTAL_CNT").cast("long").alias("total"),
+                                  *map(cell, columns))).alias("row"))
               .where(F.col("rows") == 1).select("org_code", "school_year", "row.*"))
-    count = {c: clean_count(c).cast("long") for c in columns}
-    usable = {c: F.coalesce(count[c] >= 0, F.lit(False)) for c in columns}
-    hidden = [F.when(F.col(c).isNotNull() & ~usable[c], 1 << i).otherwise(0) for i, c in enumerate(columns)]
-    total = clean_count("TOTAL_CNT").cast("long")
-    known = [F.when(usable[c], count[c]).otherwise(F.lit(0).cast("long")).alias(k) for c, k in zip(columns, _KNOWN)]
+    hidden = [F.when(F.col(c) < 0, 1 << i).otherwise(0) for i, c in enumerate(columns)]
     rows = single.select("org_code", "school_year", "ORG_TYPE", "DIST_CODE", sum(hidden).cast("int").alias("mask"),
-                         F.when(total >= 0, total).alias("total"), *known)
+                         F.when(F.col("total") >= 0, F.col("total")).alias("total"),
+                         *[F.greatest(c, F.lit(0).cast("long")).alias(k) for c, k in zip(columns, _KNOWN)])
     school, district = F.col("ORG_TYPE") == "School", F.col("ORG_TYPE") == "District"
     return (rows.withColumn("room", F.when(F.col("mask") > 0, F.col("total") - sum(F.col(k) for k in _KNOWN)))
             .withColumn("of", F.when(school, F.col("DIST_CODE")).when(district, F.col("org_code")))
