@@ -5,14 +5,16 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starling import jobs
-from starling.plans import comparisons
+from starling.plans import comparisons, refresh
 from starling.plans.model import Warehouse
-from starling.sources.csv_files import stage_csv_files
+from starling.sources.csv_files import parse_records, stage_csv_files
 from starling.sources.staging import EXTRACT_COLUMNS, load_staging
 from starling.sources.storage import new_run_id, work_dir
 from tests.builders import staging
@@ -46,6 +48,21 @@ def test_csv_records_are_staged_or_set_apart(spark):
     assert spark.read.parquet(f"{target}/rejected").count() == 4
 
 
+def test_large_csv_files_are_parsed_in_pieces(spark):
+    lines = ['2024,0042,"Springs\n\nEnd",a,b,"1,0",%d' % i for i in range(9000)]
+    files = spark.createDataFrame(
+        [("a.csv", "expenditures", DAY, "\r\n".join([_header("expenditures"), *lines])),
+         ("b.csv", "staffing", DAY, "\n".join([_header("expenditures"), *lines, "x"]))], FILES)
+    parsed = parse_records(files)
+    got = parsed.where("fits").select("file_name", F.get("fields", F.lit(2)), F.get("fields", F.lit(6))).collect()
+    assert sorted(map(tuple, got)) == sorted(("a.csv", "Springs\n\nEnd", str(i)) for i in range(9000))
+    assert parsed.where("NOT fits").count() == 9001
+    # Rows leave what they are taken from behind: no record carries its file's text along.
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    steps = [line for line in plan.splitlines() if "Generate " in line]
+    assert steps and all(re.search(r"\), \[\d[\d, ]*\], (true|false), \[", line) for line in steps)
+
+
 def test_csv_files_are_parsed_like_by_the_csv_module(spark, sf0001):
     files = spark.read.parquet(f"{sf0001}/csv_files.parquet").collect()
     want = {}
