@@ -48,7 +48,7 @@ def snapshot_diff(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Da
 
     Both snapshots are counted in one aggregation over all columns, which
     combines repeated rows on the map side; only the differing rows reach
-    the second aggregation by key.
+    the second aggregation by key, equal ones as one group without a key.
     """
     cols = list(after.columns)
     side = (before.select(*cols, F.lit(1).alias("_b"), F.lit(0).alias("_a"))
@@ -56,7 +56,7 @@ def snapshot_diff(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Da
     per_row = side.groupBy(*cols).agg(F.sum("_b").alias("_b"), F.sum("_a").alias("_a"))
     gained = F.greatest(F.col("_a") - F.col("_b"), F.lit(0))
     lost = F.greatest(F.col("_b") - F.col("_a"), F.lit(0))
-    per_key = per_row.groupBy(*key).agg(
+    per_key = per_row.groupBy(F.when(F.col("_a") != F.col("_b"), F.struct(*key)).alias("_key")).agg(
         F.sum("_b").alias("_b"), F.sum("_a").alias("_a"),
         F.sum(gained).alias("_gained"), F.sum(lost).alias("_lost"))
     changed = (F.col("_gained") > 0) & (F.col("_lost") > 0)

@@ -218,3 +218,11 @@ def test_snapshot_diff_of_a_single_delivery(spark):
     assert tuple(out["vw_attendance"])[1:] == (0, 1, 1, 0, 0)
     assert out["vw_dq_checks"].before_rows == out["vw_dq_checks"].after_rows == 7
     assert out["vw_dq_checks"].changed_keys == 0
+
+
+def test_rows_before_a_delivery_are_found_without_reading_other_subjects(spark, sf0001):
+    st = load_staging(spark, sf0001)
+    earlier = refresh.before_latest_delivery(read_extract_files(spark, sf0001), st)
+    before, now = (sum(rows.count() for _, rows in x.items()) for x in (earlier, st))
+    assert 0 < before < now
+    assert not any("stg_attendance" in f for f in earlier.enrollment.inputFiles())
