@@ -127,6 +127,13 @@ def test_scorecard_brings_subjects_together(spark, district):
                                              12.5, 2_000_000.0)}
 
 
+def test_scorecard_model_reads_stored_current_rows(spark, sf0001, monkeypatch):
+    read, build = [], refresh.write_build
+    monkeypatch.setattr(refresh, "write_build", lambda s, st, path: read.append(st) or build(s, st, path))
+    jobs.district_scorecard(spark, sf0001)
+    assert all("/current_rows/" in f for _, rows in read[0].items() for f in rows.inputFiles())
+
+
 def test_dropped_rows_have_their_reason(spark, district):
     w = Warehouse.derive(spark, district)
     got = comparisons.dropped_row_counts(comparisons.dropped_rows(district, w)).collect()
