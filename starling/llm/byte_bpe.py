@@ -5,8 +5,9 @@ documents lists its distinct words, and each document keeps its words as
 places in that list.  The words of all blocks meet in one shuffle by their
 hash, where every distinct word is encoded a single time.  The ids go back to
 the blocks and take their places in the documents.  Words and places travel
-compressed, a bucket of a block's words as one row.  Decoding joins ids with the table of
-the tokens' bytes.
+compressed, a bucket of a block's words as one row.  The documents' places pass through the
+same shuffles, so that no table has to be stored between them.  Decoding joins ids with the
+table of the tokens' bytes.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import zstandard
@@ -26,8 +28,6 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm.tables import stored
-
 #: How texts are split into words before they are encoded.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -65,10 +65,11 @@ def split_words(documents: DataFrame, buckets: int, block: int = BLOCK) -> DataF
     Returns rows of two kinds.  One row of a block has the ``doc_ids``, the
     ``lengths`` of the documents in words, and the ``places`` of these words.
     The others have the block's ``words`` of one ``bucket`` of hashes, their
-    ``lengths`` in bytes, and the steps between their ``places``.
+    ``lengths`` in bytes, and the steps between their ``places``.  Documents
+    have a negative ``bucket``, another one for each block.
     """
     names = ["block", "doc_ids", "bucket", "words", "lengths", "places"]
-    kinds = [pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    kinds = [pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, key = regex.compile(PATTERN).findall, TaskContext.get().partitionId() << 32
@@ -76,12 +77,13 @@ def split_words(documents: DataFrame, buckets: int, block: int = BLOCK) -> DataF
 
         def listed() -> pa.RecordBatch:
             places = np.concatenate(texts)
-            # Frequent words come first, as small numbers take less room.
-            order = np.argsort(-np.bincount(places, minlength=len(known)), kind="stable")
-            words, place = list(known), np.empty(len(known), np.int32)
-            words, place[order] = [words[i].encode() for i in order], np.arange(len(known))
-            rows = [(key, ids, None, None, _packed(list(map(len, texts))), _packed(place[places]))]
-            bucket = np.array([crc32(w) % buckets for w in words], np.int32)
+            words, place = [w.encode() for w in known], np.empty(len(known), np.int32)
+            bucket = np.array([crc32(w) % buckets for w in words], np.int64)
+            # Frequent words come first, as small numbers take less room.  Equally frequent
+            # ones stand by bucket, so that most steps in a bucket are 1.
+            order = np.lexsort((bucket, -np.bincount(places, minlength=len(known))))
+            words, bucket, place[order] = [words[i] for i in order], bucket[order], np.arange(len(known))
+            rows = [(key, ids, -1 - key, None, _packed(list(map(len, texts))), _packed(place[places]))]
             order = np.argsort(bucket, kind="stable")
             for at in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if words else []:
                 mine = [words[i] for i in at]
@@ -102,12 +104,17 @@ def split_words(documents: DataFrame, buckets: int, block: int = BLOCK) -> DataF
             yield listed()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        split, "block long, doc_ids array<long>, bucket int, words binary, lengths binary, places binary")
+        split, "block long, doc_ids array<long>, bucket long, words binary, lengths binary, places binary")
+
 
+def encode_buckets(split: DataFrame, path: str) -> DataFrame:
+    """The rows of ``split_words`` with ``ids`` for words, every distinct word encoded once.
 
-def encode_buckets(words: DataFrame, path: str) -> DataFrame:
-    """Ids of the words in each bucket, every distinct word encoded once."""
+    The ``lengths`` of words are then those of their ids.  Rows of documents stay as they are.
+    """
     def encode(rows: pa.Table) -> pa.Table:
+        if rows["bucket"][0].as_py() < 0:
+            return rows.drop_columns("bucket").rename_columns(["block", "doc_ids", "ids", "lengths", "places"])
         library, known, ids, lengths = _encoding(path).encode_ordinary, {}, [], []
         for words, size in zip(rows["words"], rows["lengths"]):
             data, ends, found = zstandard.decompress(words.as_py()), np.cumsum(_unpacked(size.as_py())), []
@@ -118,19 +125,21 @@ def encode_buckets(words: DataFrame, path: str) -> DataFrame:
                 found.append(known[word])
             ids.append(_packed([i for word in found for i in word]))
             lengths.append(_packed(list(map(len, found))))
-        return pa.table({"of_block": rows["block"], "at": rows["places"], "ids": pa.array(ids, pa.binary()),
-                         "lengths": pa.array(lengths, pa.binary())})
+        return pa.table({"block": rows["block"], "doc_ids": rows["doc_ids"], "ids": pa.array(ids, pa.binary()),
+                         "lengths": pa.array(lengths, pa.binary()), "places": rows["places"]})
 
-    return words.groupBy("bucket").applyInArrow(encode, "of_block long, at binary, ids binary, lengths binary")
+    return split.groupBy("bucket").applyInArrow(
+        encode, "block long, doc_ids array<long>, ids binary, lengths binary, places binary")
 
 
-def _reassemble(documents: pa.Table, buckets: pa.Table) -> pa.Table:
+def _reassemble(rows: pa.Table) -> pa.Table:
     """Ids of a block's documents from the ids of its words."""
+    documents, buckets = rows.filter(pc.is_null(rows["ids"])), rows.filter(pc.is_valid(rows["ids"]))
     part = lambda name: [_unpacked(b.as_py()) for b in buckets[name]] or [np.zeros(0, np.int32)]
-    at, n = np.concatenate([np.cumsum(a) for a in part("at")]), np.concatenate(part("lengths"))
+    at, n = np.concatenate([np.cumsum(a) for a in part("places")]), np.concatenate(part("lengths"))
     ids, first, length = np.concatenate(part("ids")), np.zeros(len(n), np.int64), np.zeros(len(n), np.int64)
     first[at], length[at] = np.cumsum(n) - n, n
-    row = documents.slice(0, 1).to_pylist()[0]
+    row = documents.to_pylist()[0]
     word, ends = _unpacked(row["places"]), np.cumsum([0, *_unpacked(row["lengths"])])
     n = length[word]
     found = ids[np.repeat(first[word] - np.cumsum(n) + n, n) + np.arange(n.sum())]
@@ -148,11 +157,8 @@ def encode_documents(documents: DataFrame, ranks: str | None = None, block: int
     path of a file of ranks that all executors can read.
     """
     size = documents.agg(F.sum(F.length("text"))).first()[0] or 0
-    split = stored(split_words(documents, size // bucket + 1, block), "words")
-    words = split.where(F.col("bucket").isNotNull()).select("block", "bucket", "places", "words", "lengths")
-    return (split.where(F.col("bucket").isNull()).select("block", "doc_ids", "lengths", "places")
-            .groupBy("block")
-            .cogroup(encode_buckets(words, ranks or ranks_path()).groupBy("of_block"))
+    split = split_words(documents, size // bucket + 1, block)
+    return (encode_buckets(split, ranks or ranks_path()).groupBy("block")
             .applyInArrow(_reassemble, "doc_id long, ids array<int>"))
 
 

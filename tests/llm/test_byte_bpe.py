@@ -9,6 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from starling.llm import byte_bpe
+from starling.sources import storage
 
 ODD = ["", None, " ", "it's I'LL  we've\n\n x\t\r\n", "a\x1cb\x85c d e", "日本語 текст ١٢٣ ½", "é" * 5000,
        "👩‍👩‍👧 <|endoftext|> �\x00", "!" * 300 + " " * 300 + "z", "''s 's'S"]
@@ -32,6 +33,15 @@ def test_ids_are_those_of_the_library(documents, block, bucket):
     assert sorted(map(str, want)) == sorted(str((r["doc_id"], r["ids"])) for r in got)
 
 
+def test_no_table_is_stored_between_the_shuffles(spark, documents, tmp_path):
+    spark.conf.set(storage.ROOT_SETTING, str(tmp_path))
+    try:
+        assert byte_bpe.encode_documents(documents, block=500, bucket=900).count() == documents.count()
+    finally:
+        spark.conf.unset(storage.ROOT_SETTING)
+    assert not list(tmp_path.iterdir())
+
+
 def test_ids_decode_to_the_texts(spark, documents):
     rows = byte_bpe.encode_documents(documents).select("doc_id", byte_bpe.decode_ids(spark).alias("text"))
     want = sorted((str(r["doc_id"]), (r["text"] or "").encode()) for r in documents.collect())
