@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starling import jobs
 from starling.plans import comparisons, refresh
 from starling.plans.model import Warehouse
-from starling.sources.csv_files import parse_records, stage_csv_files
+from starling.sources.csv_files import READER_CORES, parse_records, read_by_few, stage_csv_files
 from starling.sources.staging import EXTRACT_COLUMNS, load_staging
 from starling.sources.storage import new_run_id, work_dir
 from tests.builders import staging
@@ -63,6 +63,15 @@ def test_large_csv_files_are_parsed_in_pieces(spark):
     assert steps and all(re.search(r"\), \[\d[\d, ]*\], (true|false), \[", line) for line in steps)
 
 
+def test_few_tasks_read_whole_csv_files(spark):
+    rows = spark.range(0, 64, 1, 64)
+    few = read_by_few(rows)
+    assert few.rdd.getNumPartitions() <= max(1, spark.sparkContext.defaultParallelism // READER_CORES)
+    assert sorted(r[0] for r in few.collect()) == list(range(64))
+    files = rows.selectExpr("string(id) file_name", "'staffing' subject", "now() extracted_at", "'a' content")
+    assert "Coalesce" in parse_records(files)._jdf.queryExecution().toString()
+
+
 def test_csv_files_are_parsed_like_by_the_csv_module(spark, sf0001):
     files = spark.read.parquet(f"{sf0001}/csv_files.parquet").collect()
     want = {}
